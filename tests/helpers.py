@@ -62,8 +62,10 @@ def duck_rows(con, sql: str) -> list[tuple]:
 
 
 def assert_same(df, sql: str, root: str):
-    got = spark_rows(df)
-    want = duck_rows(duck(root), sql)
+    rel = duck(root).sql(sql)
+    assert sorted(rel.columns) == sorted(df.columns), (rel.columns, df.columns)
+    got = spark_rows(df.select(*rel.columns))
+    want = sorted((tuple(norm(v) for v in r) for r in rel.fetchall()), key=repr)
     if got != want:
         only_got = [r for r in got if r not in want][:5]
         only_want = [r for r in want if r not in got][:5]
