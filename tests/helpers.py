@@ -46,9 +46,9 @@ def norm(value):
         return ("b", bytes(value))
     if isinstance(value, dict):
         return ("m", tuple(sorted((norm(k), norm(v)) for k, v in value.items())))
-    if isinstance(value, (list, tuple)):
-        return ("a", tuple(norm(v) for v in value))
     if hasattr(value, "asDict"):
+        return norm(value.asDict())
+    if isinstance(value, (list, tuple)):
         return ("a", tuple(norm(v) for v in value))
     return value
 

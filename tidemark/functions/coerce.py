@@ -99,8 +99,8 @@ def text_to_timestamp(s: Column) -> Column:
 
 def text_to_date(s: Column) -> Column:
     """The first layout of DATE_LAYOUTS that gives a valid date, else the date of an ISO date-time."""
-    tries = [F.when(s.rlike(shape), F.try_to_date(s, F.lit(fmt))) for shape, fmt in DATE_LAYOUTS]
-    iso_date = F.when(s.rlike(ISO_DATETIME), F.try_to_date(F.substring(s, 1, 10), F.lit("yyyy-MM-dd")))
+    tries = [F.when(s.rlike(shape), F.try_to_date(s, fmt)) for shape, fmt in DATE_LAYOUTS]
+    iso_date = F.when(s.rlike(ISO_DATETIME), F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
     return F.coalesce(*tries, iso_date)
 
 
@@ -126,12 +126,16 @@ def text_value(v: Column) -> Column:
     return F.when(~J.is_null(v), F.try_variant_get(v, "$", "string"))
 
 
-def raw_text(record_text: Column, key: str) -> Column:
-    """The value of a top-level key of a JSON record as text, keys in given order.
+def ordered_text(record: Column, record_text: Column, key: str) -> Column:
+    """A top-level field of a JSON record as text, object keys in their given order.
 
-    Strings come unquoted; numbers, booleans, objects and arrays as compact JSON.
+    Scalars are taken from the parsed value (numbers keep their JSON form);
+    objects and arrays as compact JSON re-read from the record text, since the
+    parsed form sorts object keys.
     """
-    return F.get_json_object(record_text, J.path(key))
+    value = J.field(record, key)
+    nested = J.kind(value).isin("object", "array")
+    return F.when(nested, F.get_json_object(record_text, J.path(key))).otherwise(text_value(value))
 
 
 def long_value(v: Column) -> Column:
