@@ -120,22 +120,29 @@ def text_to_binary(s: Column) -> Column:
 def text_value(v: Column) -> Column:
     """Any JSON value to text: strings as they are, other values as JSON.
 
-    Object keys come out sorted (VARIANT order); use ``raw_text`` on the
-    record text where the given key order matters.
+    Object keys come out sorted (VARIANT order); use ``json_text`` where the
+    given key order matters.
     """
     return F.when(~J.is_null(v), F.try_variant_get(v, "$", "string"))
 
 
-def ordered_text(record: Column, record_text: Column, key: str) -> Column:
-    """A top-level field of a JSON record as text, object keys in their given order.
+def json_text(parsed: Column, raw: Column) -> Column:
+    """A JSON value as text, given both its parsed form and its re-serialized text.
 
-    Scalars are taken from the parsed value (numbers keep their JSON form);
-    objects and arrays as compact JSON re-read from the record text, since the
-    parsed form sorts object keys.
+    Strings come unquoted, booleans as true/false, objects and arrays as
+    compact JSON with keys in their given order (from ``raw``; the parsed
+    form sorts keys).  Numbers keep their JSON form: ``raw`` writes doubles in
+    exponent form from 1e7 up, so those take the exact text of the parsed value.
     """
-    value = J.field(record, key)
-    nested = J.kind(value).isin("object", "array")
-    return F.when(nested, F.get_json_object(record_text, J.path(key))).otherwise(text_value(value))
+    k = J.kind(parsed)
+    return (F.when(k.isin("object", "array"), raw)
+            .when((k == "number") & ~raw.rlike("[eE]"), raw)
+            .otherwise(text_value(parsed)))
+
+
+def ordered_text(record: Column, record_text: Column, key: str) -> Column:
+    """A top-level field of a JSON record as text (see ``json_text``)."""
+    return json_text(J.field(record, key), F.get_json_object(record_text, J.path(key)))
 
 
 def long_value(v: Column) -> Column:
