@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -67,7 +68,8 @@ def assert_same(df, sql: str, root: str):
     got = spark_rows(df.select(*rel.columns))
     want = sorted((tuple(norm(v) for v in r) for r in rel.fetchall()), key=repr)
     if got != want:
-        only_got = [r for r in got if r not in want][:5]
-        only_want = [r for r in want if r not in got][:5]
+        g, w = Counter(got), Counter(want)
+        only_got = list((g - w).elements())[:5]
+        only_want = list((w - g).elements())[:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected\n"
                              f"only in result: {only_got}\nonly expected: {only_want}")
