@@ -160,3 +160,70 @@ SELECT page_id, position, {jlong("json_extract(r, '$.id')")} AS id,
        AS labels
 FROM ({_ISSUE})
 """
+
+
+# ------------------------------------------------------------------ branches
+# Full daily listings of branches, applied as snapshots.  read_ms and taken_at
+# change on every listing and never count as a change.
+
+BRANCH_KEYS = ["repository_owner", "repository_name", "name"]
+BRANCH_TRACKED = ["commit_sha", "protected", "protection"]
+
+
+def _listings(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "branch_snapshots").select("snapshot_id", *BRANCH_KEYS, *BRANCH_TRACKED)
+
+
+def branch_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Inserts, updates and deletes of branches between consecutive full listings."""
+    diff = K.snapshot_changes(_listings(spark, root), "snapshot_id", BRANCH_KEYS, BRANCH_TRACKED)
+    return diff.select("snapshot_id", *BRANCH_KEYS, "change")
+
+
+def branch_history(spark: SparkSession, root: str) -> DataFrame:
+    """Version history (SCD type 2) of branches across successive listings."""
+    hist = K.snapshot_history(_listings(spark, root), "snapshot_id", BRANCH_KEYS, BRANCH_TRACKED)
+    return hist.select(*BRANCH_KEYS, "commit_sha", "protected", "valid_from", "valid_to", "is_current")
+
+
+def branch_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current branches after the last listing, with the listing since which each is unchanged."""
+    cur = K.snapshot_current(_listings(spark, root), "snapshot_id", BRANCH_KEYS, BRANCH_TRACKED)
+    return cur.select(*BRANCH_KEYS, "commit_sha", "protected", F.col("since").alias("since_snapshot"))
+
+
+_BRANCH_EVENTS = """
+WITH d AS (SELECT DISTINCT snapshot_id, repository_owner, repository_name, name, commit_sha, protected,
+                  to_json(protection) AS prot FROM branch_snapshots),
+l AS (SELECT snapshot_id, lag(snapshot_id) OVER (ORDER BY snapshot_id) AS prev
+      FROM (SELECT DISTINCT snapshot_id FROM branch_snapshots)),
+cur AS (SELECT d.*, l.prev FROM d JOIN l USING (snapshot_id)),
+ups AS (SELECT c.snapshot_id, c.repository_owner, c.repository_name, c.name, c.commit_sha, c.protected,
+               CASE WHEN o.name IS NULL THEN 'insert'
+                    WHEN c.commit_sha IS DISTINCT FROM o.commit_sha OR c.protected IS DISTINCT FROM o.protected
+                      OR c.prot IS DISTINCT FROM o.prot THEN 'update' END AS change
+        FROM cur c LEFT JOIN d o ON o.snapshot_id = c.prev AND o.repository_owner = c.repository_owner
+             AND o.repository_name = c.repository_name AND o.name = c.name),
+dels AS (SELECT l.snapshot_id, o.repository_owner, o.repository_name, o.name, NULL AS commit_sha,
+                NULL AS protected, 'delete' AS change
+         FROM l JOIN d o ON o.snapshot_id = l.prev
+         WHERE NOT EXISTS (SELECT 1 FROM d c WHERE c.snapshot_id = l.snapshot_id
+               AND c.repository_owner = o.repository_owner AND c.repository_name = o.repository_name
+               AND c.name = o.name))
+SELECT * FROM ups WHERE change IS NOT NULL UNION ALL SELECT * FROM dels
+"""
+
+BRANCH_DIFF_SQL = f"SELECT snapshot_id, repository_owner, repository_name, name, change FROM ({_BRANCH_EVENTS})"
+
+BRANCH_HISTORY_SQL = f"""
+WITH e AS (SELECT *, lead(snapshot_id) OVER (PARTITION BY repository_owner, repository_name, name
+                                             ORDER BY snapshot_id) AS nxt FROM ({_BRANCH_EVENTS}))
+SELECT repository_owner, repository_name, name, commit_sha, protected, snapshot_id AS valid_from,
+       nxt AS valid_to, nxt IS NULL AS is_current
+FROM e WHERE change <> 'delete'
+"""
+
+BRANCH_CURRENT_SQL = f"""
+SELECT repository_owner, repository_name, name, commit_sha, protected, valid_from AS since_snapshot
+FROM ({BRANCH_HISTORY_SQL}) WHERE is_current
+"""

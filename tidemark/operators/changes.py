@@ -196,16 +196,18 @@ def snapshot_changes(listings: DataFrame, version: str, keys: Sequence[str],
     nxt = order.where(F.col("_prev").isNotNull()).select(F.col("_prev").alias(version), F.col(version).alias("_next"))
     cur = rows.join(order, version)
     # The same rows keyed by the listing that follows them, to meet that listing's rows.
+    # Renamed so the join of the frame with itself stays unambiguous.
     before = rows.join(nxt, version).select(
-        F.col("_next").alias(version), *keys, F.col("_values").alias("_old_values"))
-    cond = [cur[version] == before[version]] + [cur[k] == before[k] for k in keys]
+        F.col("_next").alias("_bv"), *[F.col(k).alias(f"_bk{i}") for i, k in enumerate(keys)],
+        F.col("_values").alias("_old_values"))
+    cond = [F.col(version) == F.col("_bv")] + [F.col(k) == F.col(f"_bk{i}") for i, k in enumerate(keys)]
     paired = cur.join(before, cond, "full_outer")
-    out_version = F.coalesce(cur[version], before[version]).alias(version)
-    out_keys = [F.coalesce(cur[k], before[k]).alias(k) for k in keys]
-    change = (F.when(before["_old_values"].isNull(), F.lit("insert"))
-              .when(cur["_values"].isNull(), F.lit("delete"))
-              .when(cur["_values"] != before["_old_values"], F.lit("update")))
-    body = [cur[c].alias(c) for c in [*tracked, *keep]]
+    out_version = F.coalesce(F.col(version), F.col("_bv")).alias(version)
+    out_keys = [F.coalesce(F.col(k), F.col(f"_bk{i}")).alias(k) for i, k in enumerate(keys)]
+    change = (F.when(F.col("_old_values").isNull(), F.lit("insert"))
+              .when(F.col("_values").isNull(), F.lit("delete"))
+              .when(F.col("_values") != F.col("_old_values"), F.lit("update")))
+    body = [F.col(c) for c in [*tracked, *keep]]
     return (paired.select(out_version, *out_keys, change.alias("change"), *body)
             .where(F.col("change").isNotNull()))
 
