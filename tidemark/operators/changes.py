@@ -134,14 +134,14 @@ def history(upserts: DataFrame, keys: Sequence[str], seq: str,
 
     Output columns: the keys, ``valid_from``, ``valid_to``, ``is_current`` and
     the payload of the version.  A delete closes the open version and opens
-    none.  ``split_unit`` slices a key's timeline (for a timestamp sequence)
-    so a very hot key does not land in a single task; pass None for
-    non-timestamp sequences.
+    none.  ``split_unit`` slices a key's timeline when the sequence is a
+    timestamp, so a very hot key does not land in a single task.
     """
     keys = list(keys)
     changes = unify_changes(upserts, deletes, keys, seq, delete_seq)
     collapsed = latest_per_key(changes, [*keys, seq], [DELETE_FLAG, *tiebreak])
-    split = time_slice(F.col(seq), split_unit) if split_unit else None
+    is_time = isinstance(collapsed.schema[seq].dataType, (T.TimestampType, T.TimestampNTZType))
+    split = time_slice(F.col(seq), split_unit) if split_unit and is_time else None
     linked = with_next(collapsed, keys, seq, "valid_to", split)
     versions = linked.where(~F.col(DELETE_FLAG)).drop(DELETE_FLAG)
     payload = [c for c in versions.columns if c not in (*keys, seq, "valid_to")]
