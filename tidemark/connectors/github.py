@@ -227,3 +227,81 @@ BRANCH_CURRENT_SQL = f"""
 SELECT repository_owner, repository_name, name, commit_sha, protected, valid_from AS since_snapshot
 FROM ({BRANCH_HISTORY_SQL}) WHERE is_current
 """
+
+
+# ------------------------------------------------ tables derived from issue pages
+# Pull requests, repositories and accounts all appear inside landed issue pages.
+
+def github_pull_requests(spark: SparkSession, root: str, since: str | None = None,
+                         lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
+    """Current pull requests per id, read by update time from ``since`` less the look-back.
+
+    Pull requests are the issue records whose ``pull_request`` field is
+    present; that object is kept as a text map.
+    """
+    recs = S.issue_records(read_table(spark, root, "landed_pages"))
+    prs = recs.where(~J.is_null(J.field(F.col("rec"), "pull_request")))
+    typed = typed_issues(prs).join(
+        prs.select("page_id", "position",
+                   F.transform_values(J.as_entries(J.field(F.col("rec"), "pull_request")),
+                                      lambda _k, v: C.text_value(v)).alias("pull_request")),
+        ["page_id", "position"])
+    if since is not None:
+        bound = F.lit(since).try_cast("timestamp") - F.expr(f"INTERVAL {int(lookback_seconds)} SECONDS")
+        typed = typed.where(F.col("updated_at") >= bound)
+    state = K.latest_per_key(typed, ["id"], ["updated_at", "fetched_at", "page_id", "position"])
+    return state.select("id", "number", "repository_owner", "repository_name", "title", "state", "updated_at",
+                        "closed_at", "user_login", "pull_request")
+
+
+def github_repositories(spark: SparkSession, root: str, owner: str | None = None,
+                        org: str | None = None) -> DataFrame:
+    """Snapshot of the repositories seen in issue pages, with derived owner and name columns.
+
+    Give at most one of ``owner`` or ``org`` to keep one account's repositories.
+    """
+    if owner is not None and org is not None:
+        raise ValueError("give exactly one of owner or org")
+    recs = S.issue_records(read_table(spark, root, "landed_pages"))
+    own, name = S.repository_of(F.col("request"))
+    repos = recs.select(own.alias("repository_owner"), name.alias("repository_name"),
+                        C.text_value(J.field(F.col("rec"), "repository_url")).alias("url"),
+                        C.long_value(J.field(F.col("rec"), "id")).alias("issue_id"), "fetched_at")
+    account = owner or org
+    if account is not None:
+        repos = repos.where(F.col("repository_owner") == account)
+    return repos.groupBy("repository_owner", "repository_name").agg(
+        F.max_by("url", "fetched_at").alias("url"), F.count_distinct("issue_id").alias("issues_seen"),
+        F.max("fetched_at").alias("last_fetched_at"))
+
+
+def github_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot of accounts: organizations owning repositories, and users seen on issues.
+
+    User values that are not objects are skipped; each user keeps its latest fetched form.
+    """
+    recs = S.issue_records(read_table(spark, root, "landed_pages"))
+    user = J.field(F.col("rec"), "user")
+    users = recs.where(J.is_object(user)).select(
+        C.text_value(J.field(user, "login")).alias("login"), C.long_value(J.field(user, "id")).alias("id"),
+        C.text_value(J.field(user, "node_id")).alias("node_id"),
+        C.boolean_value(J.field(user, "site_admin")).alias("site_admin"), "fetched_at", "page_id", "position")
+    users = K.latest_per_key(users.where(F.col("login").isNotNull()), ["login"],
+                             ["fetched_at", "page_id", "position"])
+    owners = recs.select(S.repository_of(F.col("request"))[0].alias("login")).distinct()
+    orgs = owners.select(F.lit("Organization").alias("account_type"), "login",
+                         F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("string").alias("node_id"),
+                         F.lit(None).cast("boolean").alias("site_admin"))
+    return orgs.unionByName(users.select(F.lit("User").alias("account_type"), "login", "id", "node_id",
+                                         "site_admin"))
+
+
+PULL_REQUESTS_SQL = f"""
+SELECT id, number, repository_owner, repository_name, title, state, updated_at, closed_at, user_login,
+       map_from_entries(list_transform(map_entries(CAST(json_extract(r, '$.pull_request') AS MAP(VARCHAR, JSON))),
+           lambda e: struct_pack(key := e.key, value := {jtext("e.value")}))) AS pull_request
+FROM (SELECT t.*, e.r FROM ({_TYPED_ISSUES}) t JOIN ({_ISSUE}) e USING (page_id, position)
+      WHERE is_pull_request)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
+        fetched_at DESC NULLS LAST, page_id DESC, position DESC) = 1
+"""

@@ -203,3 +203,35 @@ SELECT line_id,
             THEN TRY_CAST(trim(json_extract_string(j, '$.properties.cart_value')) AS DOUBLE) END AS cart_value
 FROM ({_LINES}) WHERE is_good AND json_extract(j, '$.properties.cart_value') IS NOT NULL
 """
+
+
+def mixpanel_engage_profiles(spark: SparkSession, root: str, since: str | None = None) -> DataFrame:
+    """User profiles built from the export: the latest event of each user gives its properties.
+
+    ``last_seen`` is the user's latest event time; profiles last seen before
+    ``since`` are left out; events counts distinct insert ids.
+    """
+    lines = parse_lines(read_table(spark, root, "export_lines")).where("is_good")
+    events = lines.select("line_id", *event_columns(), custom_properties().alias("custom_properties"))
+    events = events.where(F.col("distinct_id").isNotNull())
+    latest = K.latest_per_key(events.drop("insert_id", "event"), ["distinct_id"], ["time", "line_id"])
+    counts = events.groupBy("distinct_id").agg(F.count_distinct("insert_id").alias("events"))
+    profiles = latest.join(counts, "distinct_id").select(
+        "distinct_id", F.col("time").alias("last_seen"), "os", "browser", "city", "country_code",
+        "custom_properties", "events")
+    if since is not None:
+        profiles = profiles.where(F.col("last_seen") >= F.lit(since).try_cast("timestamp"))
+    return profiles
+
+
+ENGAGE_PROFILES_SQL = f"""
+WITH e AS (SELECT line_id, {jtext(_p("$insert_id"))} AS insert_id, {jts(_p("time"))} AS time,
+                  {jtext(_p("distinct_id"))} AS distinct_id, {jtext(_p("$os"))} AS os,
+                  {jtext(_p("$browser"))} AS browser, {jtext(_p("$city"))} AS city,
+                  {jtext(_p("mp_country_code"))} AS country_code
+           FROM ({_LINES}) WHERE is_good),
+c AS (SELECT distinct_id, count(DISTINCT insert_id) AS events FROM e WHERE distinct_id IS NOT NULL GROUP BY 1)
+SELECT distinct_id, time AS last_seen, os, browser, city, country_code, events
+FROM e JOIN c USING (distinct_id)
+QUALIFY row_number() OVER (PARTITION BY distinct_id ORDER BY time DESC NULLS LAST, line_id DESC) = 1
+"""

@@ -199,3 +199,32 @@ SELECT ticket_id, id AS event_id, {zoned_ts("created_at")} AS created_at,
        CAST(coalesce(len(child_events), 0) AS BIGINT) AS child_count
 FROM e
 """
+
+
+def zendesk_other_incremental(spark: SparkSession, root: str, start_time: int = 0) -> DataFrame:
+    """Help-desk users and organizations as seen in the incremental ticket export since ``start_time``.
+
+    A user is a ticket's requester or assignee, an organization a ticket's
+    organization; each is as recent as the latest ticket version naming it.
+    ``start_time`` is in epoch seconds, as the export's cursor is.
+    """
+    feed = ticket_versions(read_table(spark, root, "ticket_feed"),
+                           ["id", "updated_at", "requester_id", "assignee_id", "organization_id"])
+    refs = feed.select(F.col("id").alias("ticket_id"), "updated_at", F.explode(F.array(
+        F.struct(F.lit("users").alias("table_name"), F.col("requester_id").alias("id")),
+        F.struct(F.lit("users").alias("table_name"), F.col("assignee_id").alias("id")),
+        F.struct(F.lit("organizations").alias("table_name"), F.col("organization_id").alias("id")))).alias("r"))
+    refs = refs.select("ticket_id", "updated_at", "r.table_name", "r.id").where(F.col("id").isNotNull())
+    refs = refs.where(F.col("updated_at") >= F.timestamp_seconds(F.lit(int(start_time))))
+    return refs.groupBy("table_name", "id").agg(F.max("updated_at").alias("updated_at"),
+                                                F.count_distinct("ticket_id").alias("tickets"))
+
+
+OTHER_INCREMENTAL_SQL = f"""
+WITH v AS (SELECT id AS ticket_id, {_TS} AS updated_at, requester_id, assignee_id, organization_id FROM ticket_feed),
+r AS (SELECT ticket_id, updated_at, 'users' AS table_name, requester_id AS id FROM v
+      UNION ALL SELECT ticket_id, updated_at, 'users', assignee_id FROM v
+      UNION ALL SELECT ticket_id, updated_at, 'organizations', organization_id FROM v)
+SELECT table_name, id, max(updated_at) AS updated_at, count(DISTINCT ticket_id) AS tickets
+FROM r WHERE id IS NOT NULL AND updated_at >= TIMESTAMPTZ '1970-01-01 00:00:00+00' GROUP BY ALL
+"""

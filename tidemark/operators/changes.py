@@ -47,7 +47,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     payload = [c for c in (payload or df.columns) if c not in keys]
     # Final tie-break on the payload itself, so full ties resolve the same way every run.
     types = dict((f.name, f.dataType) for f in df.schema.fields)
-    canonical = [c for c in payload if _orderable(types[c])]
+    named = {o for o in order if isinstance(o, str)}
+    canonical = [c for c in payload if _orderable(types[c]) and c not in named]
     ordering = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(_cols([*order, *canonical]))])
     winner = F.max_by(F.struct(*_cols(payload)), ordering)
     return df.groupBy(*keys).agg(winner.alias("_w")).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload])
