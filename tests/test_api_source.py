@@ -74,3 +74,9 @@ def test_next_link_parsing():
     assert api.next_from_link('<u2>; rel="next", <u9>; rel="last"') == "u2"
     assert api.next_from_link('<u9>; rel="last"') is None
     assert api.next_from_link(None) is None
+
+
+def test_time_slices_clip_the_last():
+    starts = api.slice_starts("/export?from={start}&to={end}", "2025-03-01", "2025-03-17")
+    assert starts == ["/export?from=2025-03-01&to=2025-03-07", "/export?from=2025-03-08&to=2025-03-14",
+                      "/export?from=2025-03-15&to=2025-03-17"]

@@ -34,7 +34,7 @@ def flatten_paths(df: DataFrame, rec: str, paths: dict[str, tuple[str, ...]],
 def split_properties(props: Column, known: Iterable[str]) -> tuple[dict[str, Column], Column]:
     """Known keys of a string map as columns; every other key into a custom map."""
     known = list(known)
-    lifted = {k: F.element_at(props, F.lit(k)) if False else F.try_element_at(props, F.lit(k)) for k in known}
+    lifted = {k: F.try_element_at(props, F.lit(k)) for k in known}
     custom = F.map_filter(props, lambda k, _v: ~k.isin(known))
     return lifted, custom
 

@@ -108,6 +108,23 @@ def next_after(url: str, body: str) -> str | None:
     return urllib.parse.urlunsplit(parts._replace(query=urllib.parse.urlencode(query)))
 
 
+def slice_starts(template: str, start: str, end: str, days: int = 7) -> list[str]:
+    """Start requests for consecutive ``days``-day inclusive slices of [start, end], the last clipped.
+
+    ``template`` holds ``{start}`` and ``{end}`` placeholders (ISO dates); one
+    slice becomes one input partition, so a long range reads in parallel.
+    """
+    import datetime as dt
+
+    first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    out = []
+    while first <= last:
+        stop = min(first + dt.timedelta(days=days - 1), last)
+        out.append(template.format(start=first.isoformat(), end=stop.isoformat()))
+        first = stop + dt.timedelta(days=1)
+    return out
+
+
 class StartPartition(InputPartition):
     def __init__(self, index: int, url: str):
         super().__init__(index)
