@@ -44,7 +44,7 @@ def audit_table(df: DataFrame, table_name: str, keys: Sequence[str], cursor: str
 
     ``duplicate_key_rows`` is rows with a full key minus distinct full keys;
     ``repeat_rows`` is rows minus distinct rows over all columns (maps compared
-    by their entries).  Each count is an aggregation that Spark combines
+    by their entries, rows by a SHA-256 digest).  Each count is an aggregation that Spark combines
     map-side, so a hot key or a heavily repeated row costs no single task.
     """
     keys = list(keys)
@@ -59,8 +59,11 @@ def audit_table(df: DataFrame, table_name: str, keys: Sequence[str], cursor: str
         F.count_if(cur.isNotNull() & ~F.coalesce(cursor_ok, F.lit(False))).alias("bad_cursor_rows"))
     dup = (df.where(~any_null_key).groupBy(*keys).count()
            .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("duplicate_key_rows")))
+    # Rows are compared by a SHA-256 digest of their canonical JSON, so the
+    # shuffle moves 64 characters per row instead of whole rows.
     cols = [comparable(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields]
-    rep = (df.select(*cols).groupBy(*df.columns).count()
+    digest = F.sha2(F.to_json(F.struct(*cols)), 256).alias("_row")
+    rep = (df.select(digest).groupBy("_row").count()
            .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("repeat_rows")))
     name = F.lit(table_name).alias("table_name")
     return (base.select(name, "*").join(dup.select(name, "*"), "table_name")
