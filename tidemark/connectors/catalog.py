@@ -100,7 +100,7 @@ def full_refresh_tickets(spark: SparkSession, root: str, destinations: str | Non
     current = zendesk.current_tickets(read_table(spark, root, "ticket_feed"))
     path = dest.path(spark, "tickets")
     current.write.parquet(f"{path}/data")
-    dest.record_offset(spark, "tickets", current.agg(F.max("updated_at")))
+    dest.record_offset(spark, "tickets", spark.read.parquet(f"{path}/data").agg(F.max("updated_at")).first()[0])
     return spark.read.parquet(f"{path}/data").select("id", "updated_at", "status", "generated_timestamp")
 
 

@@ -27,7 +27,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -100,6 +100,7 @@ class Destinations:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._generations: dict[str, str] = {}
 
     def _read(self, spark: SparkSession, path: str) -> DataFrame | None:
         try:
@@ -108,15 +109,19 @@ class Destinations:
             return None
 
     def generation(self, spark: SparkSession, name: str) -> str:
-        log = self._read(spark, f"{self.root}/{name}/_generations")
-        if log is None:
-            return self.new_generation(spark, name)
-        return log.orderBy(F.col("started").desc(), F.col("generation").desc()).first()["generation"]
+        if name not in self._generations:
+            log = self._read(spark, f"{self.root}/{name}/_generations")
+            if log is None:
+                return self.new_generation(spark, name)
+            latest = log.orderBy(F.col("started").desc(), F.col("generation").desc()).first()
+            self._generations[name] = latest["generation"]
+        return self._generations[name]
 
     def new_generation(self, spark: SparkSession, name: str) -> str:
         gen = uuid.uuid4().hex
         spark.createDataFrame([(gen,)], "generation string").withColumn("started", F.current_timestamp()) \
             .write.mode("append").parquet(f"{self.root}/{name}/_generations")
+        self._generations[name] = gen
         return gen
 
     def path(self, spark: SparkSession, name: str) -> str:
@@ -129,10 +134,12 @@ class Destinations:
             return None
         return log.orderBy(F.col("recorded").desc()).first()["cursor"]
 
-    def record_offset(self, spark: SparkSession, name: str, cursor: DataFrame) -> None:
-        """Appends the cursor (a one-row, one-column frame) to the offsets log."""
-        (cursor.select(F.col(cursor.columns[0]).cast("string").alias("cursor"))
-         .where(F.col("cursor").isNotNull()).withColumn("recorded", F.current_timestamp())
+    def record_offset(self, spark: SparkSession, name: str, cursor) -> None:
+        """Appends the greatest sequence landed (a value, or None for nothing new) to the offsets log."""
+        if cursor is None:
+            return
+        text = cursor.isoformat() if hasattr(cursor, "isoformat") else str(cursor)
+        (spark.createDataFrame([(text,)], "cursor string").withColumn("recorded", F.current_timestamp())
          .write.mode("append").parquet(f"{self.path(spark, name)}/_offsets"))
 
 
@@ -156,6 +163,10 @@ def land(spark: SparkSession, plan: TablePlan, feed: Feed, dest: Destinations) -
                 bound = bound - F.expr(f"INTERVAL {int(feed.lookback_seconds)} SECONDS")
             changes = changes.where(F.col(seq) >= bound)
     deletes = feed.deletes if plan.mode == "cdc_with_deletes" else None
+    # The greatest sequence is observed while the landing write runs: no second pass.
+    seen = Observation(f"cursor_{uuid.uuid4().hex}")
+    if seq:
+        changes = changes.observe(seen, F.max(seq).alias("cursor"))
     run = uuid.uuid4().hex
     if plan.mode == "append":
         changes.write.mode("append").parquet(f"{base}/data")
@@ -172,7 +183,7 @@ def land(spark: SparkSession, plan: TablePlan, feed: Feed, dest: Destinations) -
         unified = K.unify_changes(changes, deletes, plan.keys, seq)
         KeyedTable(base, plan.keys, [seq, K.DELETE_FLAG, *feed.tiebreak], deleted=K.DELETE_FLAG).merge(unified, 0)
     if seq:
-        dest.record_offset(spark, folder, feed.changes.agg(F.max(seq)))
+        dest.record_offset(spark, folder, seen.get.get("cursor"))
     return base
 
 

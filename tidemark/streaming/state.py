@@ -97,7 +97,8 @@ class KeyedTable:
         merged = K.latest_per_key(merged, [BUCKET, *self.keys], self.order)
         staging = f"{self.path}/_staging/epoch={epoch_id}/{uuid.uuid4().hex}"
         merged.write.parquet(staging)
-        (spark.read.parquet(staging).write.partitionBy(BUCKET)
+        # One task, and so one file, per replaced bucket.
+        (spark.read.parquet(staging).repartition(BUCKET).write.partitionBy(BUCKET)
          .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{self.path}/data"))
         return touched
 
