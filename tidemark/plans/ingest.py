@@ -29,10 +29,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.operators import changes as K
 from tidemark.streaming.state import KeyedTable
+from tidemark.tables import path_exists
 
 MODES = ["cdc", "cdc_with_deletes", "snapshot", "append"]
 DEFAULT_SCD = "SCD_TYPE_1"
@@ -103,10 +103,7 @@ class Destinations:
         self._generations: dict[str, str] = {}
 
     def _read(self, spark: SparkSession, path: str) -> DataFrame | None:
-        try:
-            return spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        return spark.read.parquet(path) if path_exists(spark, path) else None
 
     def generation(self, spark: SparkSession, name: str) -> str:
         if name not in self._generations:

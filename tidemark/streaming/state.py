@@ -24,9 +24,9 @@ from collections.abc import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.operators import changes as K
+from tidemark.tables import path_exists
 
 BUCKET = "_bucket"
 
@@ -54,10 +54,8 @@ class KeyedTable:
 
     # ------------------------------------------------------------------ reads
     def read(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(f"{self.path}/data")
-        except AnalysisException:
-            return None
+        data = f"{self.path}/data"
+        return spark.read.parquet(data) if path_exists(spark, data) else None
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The stored rows without tombstones and without the bucket column."""
