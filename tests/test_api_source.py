@@ -80,3 +80,30 @@ def test_time_slices_clip_the_last():
     starts = api.slice_starts("/export?from={start}&to={end}", "2025-03-01", "2025-03-17")
     assert starts == ["/export?from=2025-03-01&to=2025-03-07", "/export?from=2025-03-08&to=2025-03-14",
                       "/export?from=2025-03-15&to=2025-03-17"]
+
+
+def test_stream_reads_time_ranges_and_resumes(spark, tmp_path):
+    def slice_url(a, b):
+        return f"{BASE}/export?from={a}&to={b}"
+
+    hours = ["2025-03-01T00:00:00Z", "2025-03-01T01:00:00Z", "2025-03-01T02:00:00Z", "2025-03-01T03:00:00Z"]
+    responses = [{"url": slice_url(a, b), "status": 200, "link": None,
+                  "body": json.dumps([issue(i, a)])} for i, (a, b) in enumerate(zip(hours, hours[1:]))]
+    recorded = record(tmp_path / "slices.jsonl", responses)
+    api.register(spark)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run(end):
+        stream = (spark.readStream.format("tidemark_pages")
+                  .options(transport="recorded", recorded=recorded, base_url=BASE, source="github", table="issues",
+                           template="/export?from={start}&to={end}", start=hours[0], end=end, step_seconds="3600")
+                  .load())
+        q = stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt) \
+            .trigger(availableNow=True).start()
+        q.awaitTermination()
+
+    run(hours[2])
+    assert spark.read.parquet(out).count() == 2
+    run(hours[3])
+    got = sorted(r.request for r in spark.read.parquet(out).collect())
+    assert got == sorted(slice_url(a, b)[len(BASE):] for a, b in zip(hours, hours[1:]))

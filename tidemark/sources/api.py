@@ -16,6 +16,10 @@ A read that reaches ``max_pages`` before the last page fails instead of
 returning a partial listing, which would make missing rows look deleted.
 Throttled requests (429) back off and retry a bounded number of times.
 
+Read as a stream, the source follows a time-filtered API incrementally by
+half-open ranges (``template`` with ``{start}`` and ``{end}``, ``start``,
+``step_seconds``), so a restarted query resumes at its stored offset.
+
 Transports: ``https`` (the default; a bearer token from option ``token``) and
 ``recorded``, which serves responses recorded as JSON lines
 (``{"url", "status", "link", "body"}``) from option ``recorded``.
@@ -23,6 +27,7 @@ Transports: ``https`` (the default; a bearer token from option ``token``) and
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import time
 import urllib.error
@@ -30,7 +35,7 @@ import urllib.parse
 import urllib.request
 from dataclasses import dataclass
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 PAGE_SCHEMA = ("page_id bigint, source string, table_name string, request string, fetched_at timestamp, "
                "status_code int, link_header string, body string")
@@ -114,8 +119,6 @@ def slice_starts(template: str, start: str, end: str, days: int = 7) -> list[str
     ``template`` holds ``{start}`` and ``{end}`` placeholders (ISO dates); one
     slice becomes one input partition, so a long range reads in parallel.
     """
-    import datetime as dt
-
     first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     out = []
     while first <= last:
@@ -147,9 +150,7 @@ class PagesReader(DataSourceReader):
         return HttpsTransport(self.options.get("token"))
 
     def read(self, partition: StartPartition):
-        import datetime as dt
-
-        transport = self._transport()
+            transport = self._transport()
         base = self.options.get("base_url", "")
         url, number = partition.url, 0
         while url is not None:
@@ -167,6 +168,54 @@ class PagesReader(DataSourceReader):
             url = next_from_link(resp.link) if self.style == "link" else next_after(full, resp.body)
 
 
+def _instant(text: str):
+    value = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+
+
+def _iso(value) -> str:
+    return value.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
+class SlicedPagesStreamReader(DataSourceStreamReader):
+    """Incremental reads of a time-filtered API as half-open ranges [start, end).
+
+    The offset is the end of the range read so far.  Each micro-batch splits
+    its range into ``step_seconds`` slices, one partition per slice, and pages
+    through each slice inside its task.  The latest offset is ``end`` when
+    given, else the current time less ``lag_seconds``; a replayed batch reads
+    exactly the same slices, since both ends of the range are stored.
+    """
+
+    def __init__(self, options: dict):
+        self.options = options
+        self.pages = PagesReader(options)
+        self.step = int(options.get("step_seconds", "3600"))
+        self.lag = int(options.get("lag_seconds", "0"))
+
+    def initialOffset(self) -> dict:
+        return {"until": self.options["start"]}
+
+    def latestOffset(self) -> dict:
+            if self.options.get("end"):
+            return {"until": self.options["end"]}
+        now = dt.datetime.now(dt.timezone.utc) - dt.timedelta(seconds=self.lag)
+        return {"until": _iso(now)}
+
+    def partitions(self, start: dict, end: dict):
+            first, last = _instant(start["until"]), _instant(end["until"])
+        template = self.options["template"]
+        out, index = [], 0
+        while first < last:
+            stop = min(first + dt.timedelta(seconds=self.step), last)
+            out.append(StartPartition(index, template.format(start=_iso(first), end=_iso(stop))))
+            first, index = stop, index + 1
+        return out
+
+    def read(self, partition: StartPartition):
+        return self.pages.read(partition)
+
+
 class PagesSource(DataSource):
     """Pages of a paginated API, one partition per start request."""
 
@@ -180,6 +229,9 @@ class PagesSource(DataSource):
     def reader(self, schema):
         return PagesReader(dict(self.options))
 
+    def streamReader(self, schema):
+        return SlicedPagesStreamReader(dict(self.options))
+
 
 def register(spark) -> None:
     spark.dataSource.register(PagesSource)
