@@ -35,3 +35,17 @@ def test_repositories_and_accounts(spark):
     accounts = G.github_accounts(spark, root)
     assert accounts.where("account_type = 'User'").count() == accounts.where("account_type = 'User'") \
         .select("login").distinct().count()
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_series_gaps(spark, scale):
+    from tidemark.connectors import cloudwatch as W
+
+    root = data_dir(scale)
+    assert_same(W.metric_series_gaps(spark, root), W.SERIES_GAPS_SQL, root)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_ticket_reopens(spark, scale):
+    root = data_dir(scale)
+    assert_same(Z.ticket_reopens(spark, root), Z.TICKET_REOPENS_SQL, root)

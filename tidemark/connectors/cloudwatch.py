@@ -218,3 +218,37 @@ SELECT request_id, query_id, namespace, metric_name FROM (
   SELECT *, map_from_entries({_DIMS}) AS m FROM metric_queries)
 WHERE m['Stage'] = 'prod'
 """
+
+
+def metric_series_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed series: first and last point, points landed, and points missing at the query period.
+
+    A series here also carries its query period; ``missing_points`` counts the
+    period steps between the first and last point that have no point.
+    """
+    pts = datapoints(*_inputs(spark, root))
+    landed = landed_points(pts, [*SERIES, "period"])
+    per = landed.groupBy(*SERIES, "period").agg(
+        F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"),
+        F.count("*").alias("points"))
+    span = F.unix_seconds(F.col("last_timestamp")) - F.unix_seconds(F.col("first_timestamp"))
+    expected = F.floor(span / F.col("period")) + 1
+    return with_dimensions(per).select(
+        "namespace", "metric_name", "statistic", "region", "dimensions", "period", "first_timestamp",
+        "last_timestamp", "points", F.greatest(expected - F.col("points"), F.lit(0)).cast("bigint").alias("missing_points"))
+
+
+SERIES_GAPS_SQL = f"""
+WITH q AS (SELECT DISTINCT ON (request_id, query_id) request_id, query_id, namespace, metric_name, statistic,
+                  region, period, {_DIMS} AS dims FROM metric_queries),
+p AS (SELECT r.result_id, r.fetched_at, q.namespace, q.metric_name, q.statistic, q.region, q.period, q.dims,
+             CAST(r.timestamps[i] AS TIMESTAMPTZ) AS timestamp
+      FROM metric_results r JOIN q USING (request_id, query_id),
+           range(1, least(len(r.timestamps), len(r."values")) + 1) t(i)),
+d AS (SELECT DISTINCT namespace, metric_name, statistic, region, period, dims, timestamp FROM p)
+SELECT namespace, metric_name, statistic, region, map_from_entries(dims) AS dimensions, period,
+       min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp, count(*) AS points,
+       CAST(greatest(floor((epoch(max(timestamp)) - epoch(min(timestamp))) / period) + 1 - count(*), 0) AS BIGINT)
+         AS missing_points
+FROM d GROUP BY namespace, metric_name, statistic, region, period, dims
+"""

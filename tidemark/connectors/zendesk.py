@@ -228,3 +228,36 @@ r AS (SELECT ticket_id, updated_at, 'users' AS table_name, requester_id AS id FR
 SELECT table_name, id, max(updated_at) AS updated_at, count(DISTINCT ticket_id) AS tickets
 FROM r WHERE id IS NOT NULL AND updated_at >= TIMESTAMPTZ '1970-01-01 00:00:00+00' GROUP BY ALL
 """
+
+
+# Statuses in which a ticket counts as done; leaving them for an active status is a reopen.
+DONE_STATUSES = ["solved", "closed"]
+ACTIVE_STATUSES = ["new", "open", "pending", "hold"]
+
+
+def ticket_reopens(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets reopened after being solved or closed, with how often and when last.
+
+    Each version of the history is joined to the version that follows it
+    (same id, its ``valid_from`` equal to this ``valid_to``): an equi-join, so
+    no single task holds all versions of a busy ticket.
+    """
+    feed = read_table(spark, root, "ticket_feed")
+    versions = ticket_versions(feed, ["id", "updated_at", "status", "generated_timestamp", "fetched_at"])
+    hist = K.history(versions.where(F.col("updated_at").isNotNull()), TICKET_KEYS, "updated_at", TICKET_TIEBREAK)
+    before = hist.select("id", F.col("valid_to").alias("at"), F.col("status").alias("from_status")) \
+        .where(F.col("at").isNotNull())
+    after = hist.select(F.col("id").alias("_id"), F.col("valid_from").alias("_at"), F.col("status").alias("to_status"))
+    moves = before.join(after, (F.col("id") == F.col("_id")) & (F.col("at") == F.col("_at")))
+    reopened = moves.where(F.col("from_status").isin(DONE_STATUSES) & F.col("to_status").isin(ACTIVE_STATUSES))
+    return reopened.groupBy("id").agg(F.count("*").alias("reopens"), F.max("at").alias("last_reopened_at"))
+
+
+TICKET_REOPENS_SQL = f"""
+WITH v AS (SELECT *, {_TS} AS seq FROM ticket_feed),
+c AS (SELECT * FROM v WHERE seq IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id, seq
+      ORDER BY generated_timestamp DESC NULLS LAST, fetched_at DESC NULLS LAST, status DESC NULLS LAST) = 1),
+m AS (SELECT id, seq, status, lag(status) OVER (PARTITION BY id ORDER BY seq) AS prev FROM c)
+SELECT id, count(*) AS reopens, max(seq) AS last_reopened_at FROM m
+WHERE prev IN ('solved', 'closed') AND status IN ('new', 'open', 'pending', 'hold') GROUP BY id
+"""
