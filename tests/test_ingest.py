@@ -20,9 +20,13 @@ def test_rerun_resumes_from_stored_offsets(spark, tmp_path):
     dest = str(tmp_path / "dest")
     G.ingest_all_tables(spark, root, destinations=dest)
     first = spark.read.parquet(I.Destinations(dest).path(spark, "stripe/payments_charges") + "/data").count()
+    history = I.Destinations(dest).path(spark, "zendesk/tickets") + "/history"
+    versions = {tuple(r) for r in spark.read.parquet(history).select("id", "valid_from", "valid_to").collect()}
     G.ingest_all_tables(spark, root, destinations=dest)
     again = spark.read.parquet(I.Destinations(dest).path(spark, "stripe/payments_charges") + "/data").count()
     assert first == again
+    assert {tuple(r) for r in spark.read.parquet(history).select("id", "valid_from", "valid_to").collect()} == versions
+    assert versions
     assert I.Destinations(dest).offset(spark, "stripe/payments_charges") is not None
 
 

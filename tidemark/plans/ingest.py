@@ -14,7 +14,9 @@ sequence, SCD type and destination.  Resolution rules:
 The SCD type, keys and sequence are landing options: they are never passed to
 the source reader.  Each landed table gets a destination folder; the greatest
 sequence landed is appended to an offsets log, so a rerun reads only newer
-changes (less the source's look-back) and merges them.
+changes (less the source's look-back) and merges them: type 1 into a
+bucketed keyed table, type 2 into a bucketed change log whose touched
+buckets get their history recomputed.
 
 Destinations are never deleted.  A full refresh writes a new generation of
 the table and starts new offsets; readers follow the latest generation in the
@@ -31,7 +33,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import changes as K
-from tidemark.streaming.state import KeyedTable
+from tidemark.streaming.state import HistoryTable, KeyedTable
 from tidemark.tables import path_exists
 
 MODES = ["cdc", "cdc_with_deletes", "snapshot", "append"]
@@ -174,8 +176,9 @@ def land(spark: SparkSession, plan: TablePlan, feed: Feed, dest: Destinations) -
             out = K.snapshot_current(changes, feed.version, plan.keys, feed.tracked)
         out.write.parquet(f"{base}/runs/{run}")
     elif plan.scd_type == "SCD_TYPE_2":
-        out = K.history(changes, plan.keys, seq, feed.tiebreak, deletes=deletes, delete_seq=seq)
-        out.write.parquet(f"{base}/runs/{run}")
+        unified = K.unify_changes(changes, deletes, plan.keys, seq)
+        payload = [c for c in changes.columns if c not in (*plan.keys, seq, *feed.tiebreak)]
+        HistoryTable(base, plan.keys, seq, feed.tiebreak, payload).merge(unified, 0)
     else:
         unified = K.unify_changes(changes, deletes, plan.keys, seq)
         KeyedTable(base, plan.keys, [seq, K.DELETE_FLAG, *feed.tiebreak], deleted=K.DELETE_FLAG).merge(unified, 0)

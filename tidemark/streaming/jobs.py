@@ -20,7 +20,7 @@ from tidemark.functions import coerce as C
 from tidemark.functions.times import floor_to_period
 from tidemark.operators import changes as K
 from tidemark.sources import pages as S
-from tidemark.streaming.state import BUCKET, KeyedTable
+from tidemark.streaming.state import BUCKET, HistoryTable, KeyedTable
 
 
 def _start(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -167,36 +167,27 @@ def rollup_metric_stream(results: DataFrame, queries: DataFrame, points_target:
 
 # ------------------------------------------------------- history across batches
 
-def history_stream(feed: DataFrame, keys: list[str], seq: str, tiebreak: list[str], log_target: str,
-                   history_target: str, checkpoint: str, payload: list[str], **kw) -> StreamingQuery:
-    """Maintains an SCD type 2 table from a change stream (``_is_delete`` marks deletes).
+def history_table(target: str, keys: list[str], seq: str, tiebreak: list[str], payload: list[str]) -> HistoryTable:
+    return HistoryTable(target, keys, seq, tiebreak, payload)
 
-    The change log is a keyed table on (keys, sequence), bucketed by the keys
-    alone; after each batch the history of every touched bucket is recomputed
-    from its complete log and swapped in, so a late change splits the
-    interval it falls in and a replay changes nothing.
-    """
-    log = KeyedTable(log_target, [*keys, seq], [K.DELETE_FLAG, *tiebreak], bucket_by=keys)
 
-    def refresh(changes: DataFrame, touched: list[int], _epoch: int) -> None:
-        part = changes.where(F.col(BUCKET).isin(touched))
-        ups = part.where(~F.col(K.DELETE_FLAG)).select(BUCKET, *keys, seq, *tiebreak, *payload)
-        dels = part.where(F.col(K.DELETE_FLAG)).select(*keys, seq)
-        hist = K.history(ups, keys, seq, tiebreak, deletes=dels, delete_seq=seq)
-        hist = hist.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(log.buckets)).cast("int"))
-        (hist.repartition(BUCKET).write.partitionBy(BUCKET).option("partitionOverwriteMode", "dynamic")
-         .mode("overwrite").parquet(history_target))
+def history_stream(feed: DataFrame, keys: list[str], seq: str, tiebreak: list[str], target: str,
+                   checkpoint: str, payload: list[str], **kw) -> StreamingQuery:
+    """Maintains an SCD type 2 table from a change stream (``_is_delete`` marks deletes).
 
-    return _start(feed.writeStream.foreachBatch(log.batch_writer(refresh)), checkpoint, **kw)
+    See ``HistoryTable``: each batch recomputes the history of the key buckets it touched.
+    """
+    table = history_table(target, keys, seq, tiebreak, payload)
+    return _start(feed.writeStream.foreachBatch(table.batch_writer()), checkpoint, **kw)
 
 
-def crm_history_stream(changes: DataFrame, archive: DataFrame, log_target: str, history_target: str,
-                       checkpoint: str, **kw) -> StreamingQuery:
+def crm_history_stream(changes: DataFrame, archive: DataFrame, target: str, checkpoint: str,
+                       **kw) -> StreamingQuery:
     """CRM history (SCD type 2) kept current from the change and archive streams."""
     ups = changes.select(*CRM_KEYS, C.zoned_iso_to_timestamp(F.col("updated_at")).alias("updated_at"),
                          "fetched_at", "properties", F.lit(False).alias(K.DELETE_FLAG))
     dels = archive.select(*CRM_KEYS, C.zoned_iso_to_timestamp(F.col("archived_at")).alias("updated_at"),
                           "fetched_at", F.lit(None).cast("map<string,string>").alias("properties"),
                           F.lit(True).alias(K.DELETE_FLAG))
-    return history_stream(ups.unionByName(dels), CRM_KEYS, "updated_at", ["fetched_at"], log_target,
-                          history_target, checkpoint, ["properties"], **kw)
+    return history_stream(ups.unionByName(dels), CRM_KEYS, "updated_at", ["fetched_at"], target,
+                          checkpoint, ["properties"], **kw)

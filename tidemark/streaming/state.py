@@ -109,3 +109,41 @@ class KeyedTable:
                 after(batch.sparkSession.read.parquet(f"{self.path}/data"), touched, epoch_id)
 
         return write
+
+
+class HistoryTable:
+    """An SCD type 2 table kept from a change log, merged batch by batch.
+
+    The log is a keyed table on (keys, sequence) bucketed by the keys alone
+    (deletes flagged in ``_is_delete``).  After each merge the history of
+    every touched bucket is recomputed from its complete log and swapped in,
+    so a late change splits the interval it falls in and a replay changes
+    nothing.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], seq: str, tiebreak: Sequence[str],
+                 payload: Sequence[str], buckets: int = 64):
+        self.path = path.rstrip("/")
+        self.keys, self.seq, self.tiebreak, self.payload = list(keys), seq, list(tiebreak), list(payload)
+        self.log = KeyedTable(f"{self.path}/log", [*self.keys, seq], [K.DELETE_FLAG, *self.tiebreak],
+                              bucket_by=self.keys, buckets=buckets)
+
+    def _refresh(self, changes: DataFrame, touched: list[int], _epoch: int) -> None:
+        part = changes.where(F.col(BUCKET).isin(touched))
+        ups = part.where(~F.col(K.DELETE_FLAG)).select(BUCKET, *self.keys, self.seq, *self.tiebreak, *self.payload)
+        dels = part.where(F.col(K.DELETE_FLAG)).select(*self.keys, self.seq)
+        hist = K.history(ups, self.keys, self.seq, self.tiebreak, deletes=dels, delete_seq=self.seq)
+        (hist.repartition(BUCKET).write.partitionBy(BUCKET).option("partitionOverwriteMode", "dynamic")
+         .mode("overwrite").parquet(f"{self.path}/history"))
+
+    def merge(self, batch: DataFrame, epoch_id: int) -> list[int]:
+        touched = self.log.merge(batch, epoch_id)
+        if touched:
+            self._refresh(batch.sparkSession.read.parquet(f"{self.path}/log/data"), touched, epoch_id)
+        return touched
+
+    def batch_writer(self):
+        return self.log.batch_writer(self._refresh)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.path}/history").drop(BUCKET)
