@@ -14,7 +14,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_branch_jobs_match_reference(spark, scale, job, sql):
+def test_branch_jobs_match_expected_sql(spark, scale, job, sql):
     root = data_dir(scale)
     assert_same(job(spark, root), sql, root)
 

@@ -6,7 +6,7 @@ from tidemark.plans import ingest as I
 
 
 @pytest.mark.parametrize("scale", ["sf0.001"])
-def test_plan_matches_reference_and_lands(spark, scale, tmp_path):
+def test_plan_matches_expected_sql_and_lands(spark, scale, tmp_path):
     root = data_dir(scale)
     dest = str(tmp_path / "dest")
     plan = G.ingest_all_tables(spark, root, destinations=dest)

@@ -147,7 +147,7 @@ def metric_dimension_filter(spark: SparkSession, root: str, dimensions: dict[str
     return P.attribute_filter(queries, dimensions=wanted, dims_col="dims").drop("dims")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables that state what the jobs above return.
 
 _DIMS = """list_sort(list_transform(list_filter(list_transform(dimensions, lambda p, i: struct_pack(p := p, i := i)),

@@ -100,7 +100,7 @@ def coerce_arrays(spark: SparkSession, root: str) -> DataFrame:
     return _coerced(spark, root, labels=lambda r: C.struct_array_value(J.field(r, "labels"), LABEL_FIELDS))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables that state what the jobs above return.
 
 _ISSUE = page_records("github", "issues")

@@ -144,7 +144,7 @@ def company_contact_counts(spark: SparkSession, root: str) -> DataFrame:
     return pairs.groupBy("company_id").agg(F.count_distinct("contact_id").alias("contacts"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables that state what the jobs above return.
 
 _CHANGES = f"""

@@ -119,7 +119,7 @@ def late_arrivals_daily(spark: SparkSession, root: str) -> DataFrame:
         F.avg("lag").alias("avg_lag_seconds"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables that state what the jobs above return.
 
 RECORD_TIMES_SQL = f"""

@@ -131,7 +131,7 @@ def coerce_floats(spark: SparkSession, root: str) -> DataFrame:
     return lines.where(value.isNotNull()).select("line_id", C.double_value(value).alias("cart_value"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables that state what the jobs above return.
 
 _LINES = r"""

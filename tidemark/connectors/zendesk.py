@@ -132,7 +132,7 @@ def late_rows(df: DataFrame, table_name: str) -> DataFrame:
                      seconds_between(F.col("fetched_at"), updated).alias("lag"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables that state what the jobs above return.
 
 _TS = zoned_ts("updated_at")

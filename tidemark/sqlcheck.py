@@ -1,6 +1,6 @@
-"""Shared fragments of the DuckDB reference queries that state what jobs return.
+"""Shared fragments of the DuckDB queries that state what jobs return (expected results).
 
-The reference queries are plain SQL over the raw tables registered as views
+These queries are plain SQL over the raw tables registered as views
 under their names; they are used only to check the Spark jobs.
 """
 
