@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference queries."""
+"""Comparison helpers: Spark results against DuckDB queries of the expected results."""
 
 from __future__ import annotations
 
