@@ -18,3 +18,14 @@ CASES = [
 def test_export_jobs_match_expected_sql(spark, scale, job, sql):
     root = data_dir(scale)
     assert_same(job(spark, root), sql, root)
+
+
+def test_append_log_reports_skipped_lines(spark):
+    root = data_dir("odd")
+    events = M.events_append_log(spark, root)
+    folder = events.inputFiles()[0].split("/data/")[0]
+    report = spark.read.parquet(folder + "/_loads").first()
+    stats = M.export_parse_stats(spark, root).groupBy().sum().first()
+    assert (report.lines, report.blank_lines, report.corrupt_lines, report.good_lines) == (
+        stats["sum(lines)"], stats["sum(blank_lines)"], stats["sum(corrupt_lines)"], stats["sum(good_lines)"])
+    assert report.good_lines == events.count()

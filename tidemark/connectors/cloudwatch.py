@@ -23,6 +23,7 @@ from tidemark.functions.maps import clean_pairs
 from tidemark.functions.times import floor_to_period
 from tidemark.operators import changes as K
 from tidemark.operators import reshape as P
+from tidemark.plans.publish import write_keyed
 from tidemark.tables import read_table
 
 SERIES = ["namespace", "metric_name", "statistic", "region", "dim_entries"]
@@ -86,10 +87,15 @@ def metric_datapoints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cloudwatch_metrics_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Metric points landed once each despite the overlap every hourly read re-fetches."""
-    pts = landed_points(datapoints(*_inputs(spark, root)))
-    return with_dimensions(pts).select("namespace", "metric_name", "statistic", "region", "dimensions",
-                                       "timestamp", "value")
+    """Metric points landed once each despite the overlap every hourly read re-fetches.
+
+    Points are merged into a table keyed by series and timestamp, so points
+    already landed by an earlier read are replaced, never repeated.
+    """
+    pts = datapoints(*_inputs(spark, root)).select(*SERIES, "timestamp", "value", "fetched_at", "result_id")
+    landed = write_keyed(spark, pts, "metrics", [*SERIES, "timestamp"], ["fetched_at", "result_id"])
+    return with_dimensions(landed).select("namespace", "metric_name", "statistic", "region", "dimensions",
+                                          "timestamp", "value")
 
 
 def rollup(points: DataFrame, series: Sequence[str], period: int) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import coerce as C
 from tidemark.functions import json as J
 from tidemark.operators import changes as K
+from tidemark.plans.publish import write_table
 from tidemark.sources import pages as S
 from tidemark.sqlcheck import jlong, jtext, jts, page_records, text_date
 from tidemark.tables import read_table
@@ -56,7 +57,7 @@ def current_issues(pages: DataFrame) -> DataFrame:
 
 def github_issues_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Repository issues and pull requests from raw pages into a current-state table keyed by id."""
-    return current_issues(read_table(spark, root, "landed_pages"))
+    return write_table(spark, current_issues(read_table(spark, root, "landed_pages")), "issues")
 
 
 def repository_issue_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -183,13 +184,15 @@ def branch_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 def branch_history(spark: SparkSession, root: str) -> DataFrame:
     """Version history (SCD type 2) of branches across successive listings."""
     hist = K.snapshot_history(_listings(spark, root), "snapshot_id", BRANCH_KEYS, BRANCH_TRACKED)
-    return hist.select(*BRANCH_KEYS, "commit_sha", "protected", "valid_from", "valid_to", "is_current")
+    out = hist.select(*BRANCH_KEYS, "commit_sha", "protected", "valid_from", "valid_to", "is_current")
+    return write_table(spark, out, "branch_history")
 
 
 def branch_current_state(spark: SparkSession, root: str) -> DataFrame:
     """Current branches after the last listing, with the listing since which each is unchanged."""
     cur = K.snapshot_current(_listings(spark, root), "snapshot_id", BRANCH_KEYS, BRANCH_TRACKED)
-    return cur.select(*BRANCH_KEYS, "commit_sha", "protected", F.col("since").alias("since_snapshot"))
+    out = cur.select(*BRANCH_KEYS, "commit_sha", "protected", F.col("since").alias("since_snapshot"))
+    return write_table(spark, out, "branches")
 
 
 _BRANCH_EVENTS = """

@@ -16,6 +16,7 @@ from tidemark.functions import coerce as C
 from tidemark.functions.times import utc_literal
 from tidemark.operators import changes as K
 from tidemark.operators import reshape as P
+from tidemark.plans.publish import write_keyed, write_table
 from tidemark.sqlcheck import zoned_ts
 from tidemark.tables import read_table
 
@@ -52,7 +53,10 @@ def current_records(upserts: DataFrame, deletes: DataFrame) -> DataFrame:
 def crm_current_state(spark: SparkSession, root: str) -> DataFrame:
     """Current CRM records after applying the change feed and the archive (delete) feed."""
     upserts = changes(spark, root, ["object_type", "id", "created_at", "updated_at", "properties", "fetched_at"])
-    state = current_records(upserts, archives(spark, root))
+    feed = K.unify_changes(upserts, archives(spark, root), KEYS, "updated_at", "archived_at")
+    # Landed as a keyed table that stores tombstones, so later runs cannot revive deleted keys.
+    state = write_keyed(spark, feed, "crm_records", KEYS, ["updated_at", K.DELETE_FLAG, "fetched_at"],
+                        deleted=K.DELETE_FLAG)
     return state.select("object_type", "id", "created_at", "updated_at", "properties")
 
 
@@ -61,7 +65,8 @@ def crm_history(spark: SparkSession, root: str) -> DataFrame:
     upserts = changes(spark, root, ["object_type", "id", "updated_at", "properties", "fetched_at"])
     hist = K.history(upserts, KEYS, "updated_at", ["fetched_at"],
                      deletes=archives(spark, root), delete_seq="archived_at")
-    return hist.select("object_type", "id", "valid_from", "valid_to", "is_current", "properties")
+    return write_table(spark, hist.select("object_type", "id", "valid_from", "valid_to", "is_current", "properties"),
+                       "crm_history")
 
 
 def crm_tombstones(spark: SparkSession, root: str, since: str = "2025-03-10T00:00:00Z") -> DataFrame:

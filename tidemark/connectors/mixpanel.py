@@ -17,6 +17,7 @@ from tidemark.functions import coerce as C
 from tidemark.functions import json as J
 from tidemark.functions.times import utc_date
 from tidemark.operators import changes as K
+from tidemark.plans.publish import append_with_report, write_table
 from tidemark.sqlcheck import jtext, jts
 from tidemark.tables import read_table
 
@@ -87,9 +88,18 @@ def export_parse_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def events_append_log(spark: SparkSession, root: str) -> DataFrame:
-    """Every good exported line as a typed event row, no deduplication."""
-    lines = parse_lines(read_table(spark, root, "export_lines")).where("is_good")
-    return lines.select("line_id", *event_columns(), custom_properties().alias("custom_properties"))
+    """Every good exported line appended to the events table as a typed row, no deduplication.
+
+    Blank and corrupt lines are skipped and counted; the counts go to the
+    table's load report.
+    """
+    lines = parse_lines(read_table(spark, root, "export_lines"))
+    rows = lines.select("line_id", *event_columns(), custom_properties().alias("custom_properties"),
+                        F.col("is_good").alias("_keep"), F.col("is_blank").alias("_blank"),
+                        F.col("is_corrupt").alias("_corrupt"))
+    return append_with_report(spark, rows, "events", {
+        "lines": F.count(F.lit(1)), "blank_lines": F.count_if("_blank"),
+        "corrupt_lines": F.count_if("_corrupt"), "good_lines": F.count_if("_keep")})
 
 
 def events_current(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +107,7 @@ def events_current(spark: SparkSession, root: str) -> DataFrame:
     events = good_events(spark, root).where(F.col("insert_id").isNotNull())
     state = K.latest_per_key(events.select("insert_id", "event", "time", "distinct_id", "line_id"),
                              ["insert_id"], ["time", "line_id"])
-    return state.select("insert_id", "event", "time", "distinct_id", "line_id")
+    return write_table(spark, state.select("insert_id", "event", "time", "distinct_id", "line_id"), "events_current")
 
 
 def export_time_slices(spark: SparkSession, root: str, start: str = EXPORT_START,

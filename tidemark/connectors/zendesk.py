@@ -15,6 +15,7 @@ from tidemark.functions import coerce as C
 from tidemark.functions.times import seconds_between, utc_literal
 from tidemark.operators import changes as K
 from tidemark.operators import reshape as P
+from tidemark.plans.publish import write_table
 from tidemark.sqlcheck import iso_ts, zoned_ts
 from tidemark.tables import read_table
 
@@ -41,8 +42,8 @@ def current_tickets(feed: DataFrame, columns: list[str] = TICKET_COLUMNS) -> Dat
 
 
 def ticket_current_state(spark: SparkSession, root: str) -> DataFrame:
-    """Current state of every ticket from the incremental ticket export."""
-    return current_tickets(read_table(spark, root, "ticket_feed"))
+    """Current state of every ticket from the incremental ticket export, landed as a table."""
+    return write_table(spark, current_tickets(read_table(spark, root, "ticket_feed")), "tickets")
 
 
 def ticket_history(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +56,8 @@ def ticket_history(spark: SparkSession, root: str) -> DataFrame:
     versions = ticket_versions(feed, ["id", "updated_at", "status", "priority", "assignee_id",
                                       "generated_timestamp", "fetched_at"])
     hist = K.history(versions, TICKET_KEYS, "updated_at", TICKET_TIEBREAK)
-    return hist.select("id", "valid_from", "valid_to", "is_current", "status", "priority", "assignee_id")
+    out = hist.select("id", "valid_from", "valid_to", "is_current", "status", "priority", "assignee_id")
+    return write_table(spark, out, "ticket_history")
 
 
 def ticket_status_dwell(spark: SparkSession, root: str, until: str = "2025-04-01T00:00:00Z") -> DataFrame:
@@ -105,7 +107,7 @@ def ticket_comments(spark: SparkSession, root: str) -> DataFrame:
         "id", "event_id", "ticket_id", "author_id", "body", "public",
         C.zoned_iso_to_timestamp(F.col("created_at")).alias("created_at"),
         C.zoned_iso_to_timestamp(F.col("updated_at")).alias("updated_at"))
-    return typed.dropDuplicates(["event_id", "id"])
+    return write_table(spark, typed.dropDuplicates(["event_id", "id"]), "ticket_comments")
 
 
 def ticket_event_children(spark: SparkSession, root: str) -> DataFrame:
