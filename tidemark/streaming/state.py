@@ -24,6 +24,7 @@ from collections.abc import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tidemark.operators import changes as K
 from tidemark.tables import path_exists
@@ -54,8 +55,14 @@ class KeyedTable:
 
     # ------------------------------------------------------------------ reads
     def read(self, spark: SparkSession) -> DataFrame | None:
+        """The stored rows, or None while nothing is stored (no folder, or only empty batches)."""
         data = f"{self.path}/data"
-        return spark.read.parquet(data) if path_exists(spark, data) else None
+        if not path_exists(spark, data):
+            return None
+        try:
+            return spark.read.parquet(data)
+        except AnalysisException:
+            return None
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The stored rows without tombstones and without the bucket column."""
@@ -76,6 +83,10 @@ class KeyedTable:
         if self.bucket_columns is not None:
             batch = self.bucket_columns(batch)
         winners = K.latest_per_key(batch, self.keys, self.order).withColumn(BUCKET, self._bucket())
+        if self.read(spark) is None:
+            # Nothing stored yet: the winners are the table, written straight into their buckets.
+            winners.repartition(BUCKET).write.partitionBy(BUCKET).mode("append").parquet(f"{self.path}/data")
+            return list(range(self.buckets))
         winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return self._merge_winners(spark, winners, epoch_id)
