@@ -9,8 +9,9 @@ a coordinate with a probability equal to their weighted Jaccard similarity,
 and a signature takes time in proportion to the text alone.
 
 Texts that agree in a whole band of coordinates are compared exactly.  Within
-a band's bucket each text is compared with one leader first, then with a few
-others; only texts that are still in different groups are all compared.
+a band's bucket each text is compared with one leader.  Texts that are in
+different groups after that are compared if their rarest shingles allow for
+enough similarity, so that no link is lost and no bucket is compared in full.
 """
 
 from __future__ import annotations
@@ -31,8 +32,6 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, ROWS = 20, 4
 #: Most texts whose ids are sent to every executor to pick candidates while reading; more are joined by a shuffle.
 BROADCAST_IDS = 4_000_000
-#: Texts of a bucket that all others are compared with in one turn, and the number of turns.
-SPEAKERS, TURNS = 4, 3
 #: Number of darts by probability, for a region of area 1; more than 12 come once in ten billion times.
 _POISSON = np.cumsum([np.exp(-1.0) / np.prod(np.arange(1.0, k + 1)) for k in range(13)])
 
@@ -157,68 +156,34 @@ def candidates(texts: DataFrame) -> DataFrame:
     return members.join(shared.where("leader != last").drop("last"), "bucket")
 
 
-def across_groups(placed: DataFrame) -> DataFrame:
-    """All pairs of texts that share a bucket and are in different groups."""
-    roots = placed.select("bucket", "root").distinct()
-    meet = roots.toDF("bucket", "root_a").join(roots.toDF("bucket", "root_b"), "bucket").where("root_a < root_b")
-    for c in "ab":
-        meet = meet.join(placed.toDF("bucket", f"root_{c}", c, f"weight_{c}"), ["bucket", f"root_{c}"])
-    return meet
+def apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts of all buckets that hold more than one group: ``doc_id``, ``root`` and ``weight``."""
+    placed = members.join(groups, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("bucket")
+    return placed.join(mixed, "bucket", "left_semi").select("doc_id", "root", "weight").distinct()
 
 
-def with_speakers(placed: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each text with some texts of its bucket, other ones every turn, that are in different groups."""
-    order = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), F.col("root").alias("root_a"), F.col("doc_id").alias("a"),
-                     F.col("weight").alias("weight_a"))
-    speakers = (placed.groupBy("bucket", F.pmod(F.xxhash64("doc_id", F.lit(-turn)), F.lit(SPEAKERS)).alias("part"))
-                .agg(F.min(order).alias("x")).select("bucket", "x.*"))
-    return speakers.join(placed.toDF("bucket", "root_b", "b", "weight_b"), "bucket").where("root_a != root_b")
+def by_rare_shingles(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of texts (a, b) of different groups that can be similar, found by their rarest shingles.
 
-
-def rare_shingles(placed: DataFrame, sets: DataFrame) -> DataFrame:
-    """The texts dealt anew, to a bucket for each of their rarest shingles.
-
-    Similar texts share so many shingles that one of them is among the rarest
-    fifth of either text, so no similar pair is lost, while texts that only
-    have a common passage in them do not meet.
+    Similar texts share so many shingles that the rarest one they share is
+    among the rarest fifth of either text, and that enough shingles follow it
+    in both.  So no similar pair is lost, while texts that only have a common
+    passage in them do not meet.
     """
-    texts = placed.select("doc_id", "root", "weight").distinct()
-    units = texts.join(sets, "doc_id").select("doc_id", "root", "weight", F.explode("shingles").alias("bucket"))
-    seen = units.groupBy("bucket").agg(F.count("*").alias("seen"))
-    ordered = units.join(seen.where("seen > 1"), "bucket").groupBy("doc_id", "root", "weight").agg(
-        F.array_sort(F.collect_list(F.struct("seen", "bucket"))).alias("shared"))
+    units = texts.join(sets, "doc_id").select("doc_id", "root", "weight", F.explode("shingles").alias("shingle"))
+    seen = units.groupBy("shingle").agg(F.count("*").alias("seen")).where("seen > 1")
+    shared = units.join(seen, "shingle").groupBy("doc_id", "root", "weight").agg(
+        F.array_sort(F.collect_list(F.struct("seen", "shingle"))).alias("shared"))
     # Shingles of a single text come first in the order; they take up places without being compared.
-    places = F.col("weight") - F.ceil(F.col("weight") * SIMILARITY - 1e-9) + 1
-    left = F.greatest(places - (F.col("weight") - F.size("shared")), F.lit(0)).cast("int")
-    return ordered.select(F.explode(F.slice("shared", 1, left)["bucket"]).alias("bucket"), "root", "doc_id", "weight")
-
-
-def link_all(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Groups that hold every link between texts of one bucket, from the links found so far.
-
-    Buckets where few pairs are still apart have all of these compared.  In
-    the others each text is compared with some speakers, which joins most
-    groups; after some turns, the texts that are left there are compared by
-    their rarest shingles.
-    """
-    for turn in range(TURNS + 1):
-        groups = components(links)
-        placed = members.join(groups, "doc_id", "left").select("bucket", F.coalesce("root", "doc_id").alias("root"), "doc_id", "weight")
-        sizes = placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
-            F.sum("n").alias("n"), (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("apart")).where("apart > 0")
-        few = (F.col("apart") <= 2 * SPEAKERS * F.col("n")).alias("few")
-        placed = stored(placed.join(sizes.select("bucket", few), "bucket"), "apart")
-        if not placed.take(1):
-            return groups
-        most = placed.where("not few").drop("few")
-        rest = with_speakers(most, turn) if turn < TURNS else across_groups(rare_shingles(most, sets))
-        columns = ["a", "b", "weight_a", "weight_b"]
-        pairs = across_groups(placed.where("few").drop("few")).select(columns).union(rest.select(columns))
-        pairs = (pairs.where(F.least("weight_a", "weight_b") >= SIMILARITY * F.greatest("weight_a", "weight_b"))
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        links = stored(similar(pairs, sets), "links").union(groups.select(F.col("root").alias("a"), F.col("doc_id").alias("b")))
-        members = most.select("bucket", "doc_id", "weight")
-    return components(links)
+    placed = shared.select("doc_id", "root", "weight", F.posexplode("shared").alias("at", "x"), F.size("shared").alias("n")).select(
+        "x.shingle", "doc_id", "root", "weight", (F.col("n") - F.col("at")).alias("follow"))
+    placed = placed.where(F.col("follow") >= F.ceil(F.col("weight") * SIMILARITY - 1e-9))
+    sides = [placed.toDF("shingle", *(f"{name}_{c}" for name in ("doc", "root", "weight", "follow"))) for c in "ab"]
+    enough = (F.col("weight_a") + F.col("weight_b")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9
+    met = sides[0].join(sides[1], "shingle").where(
+        (F.col("root_a") < F.col("root_b")) & (F.least("follow_a", "follow_b") >= enough))
+    return met.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -241,7 +206,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     sets = stored(shingle_sets(docs.join(ids, "doc_id", "left_semi")), "shingles")
     led = members.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    groups = link_all(members.select("bucket", "doc_id", "weight"), sets, stored(similar(led, sets), "links"))
+    groups = components(similar(led, sets))
+    more = similar(by_rare_shingles(apart(members, groups), sets), sets)
+    groups = components(more.union(groups.select("root", "doc_id")))
     known = texts.select(*content, "first").join(groups.withColumnRenamed("doc_id", "first"), "first", "left")
     known = known.select(*content, F.coalesce("root", "first").alias("class_id"))
     return signed.join(known, content, "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
