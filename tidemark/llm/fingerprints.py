@@ -56,7 +56,9 @@ def write(strong: np.ndarray, votes: np.ndarray) -> list[str]:
 
 
 def read(fingerprints: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    rows = np.frombuffer(b"".join(map(base64.b64decode, fingerprints)), np.uint8).reshape(len(fingerprints), -1)
+    """The two parts of each fingerprint; null reads as that of no paragraph."""
+    size = STRONG * 8 + VOTES * 4
+    rows = np.frombuffer(b"".join(base64.b64decode(x) if x else bytes(size) for x in fingerprints), np.uint8).reshape(-1, size)
     return rows[:, :STRONG * 8].copy().view(np.uint64), rows[:, STRONG * 8:].copy().view(np.int32)
 
 
