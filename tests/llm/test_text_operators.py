@@ -228,3 +228,9 @@ def test_quality_of_documents_held_out(spark):
 
 def test_vocabularies_are_not_copied():
     assert os.path.isabs(vocabulary_file("x"))
+
+
+def test_components_of_chains_and_stars(spark):
+    links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(500, 400), (400, 500), (7, 7)]
+    got = {r.doc_id: r.root for r in duplicates.components(table(spark, links, "a long, b long")).collect()}
+    assert got == {i: 1 for i in range(2, 41)} | {i: 100 for i in range(101, 160)} | {500: 400}

@@ -131,18 +131,15 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``doc_id`` and the smallest id (``root``) it is connected to, for every id with a link.
 
-    In turns, all larger and all smaller neighbours of an id are linked to the
-    smallest one, until nothing changes; every chain shrinks by half or so.
+    In every round each id passes its smallest neighbour on to all neighbours,
+    and links to larger ones go, until only links to the smallest id are left.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    before = None
+    links, before = links.where("a != b"), None
     while True:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select("x.*")
         least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("root"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        least = larger.groupBy("a").agg(F.min("b").alias("root"))
-        smaller = larger.join(least, "a").where("b != root").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        links = stored(smaller.union(least.select("a", F.col("root").alias("b"))).distinct(), "components")
+        passed = both.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("root").alias("b"))
+        links = stored(passed.where("a != b").distinct(), "components")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38)"))).first()
         if state == before:
             return links.select(F.col("a").alias("doc_id"), F.col("b").alias("root"))
