@@ -138,7 +138,7 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select("x.*")
         least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("root"))
-        passed = both.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("root").alias("b"))
+        passed = both.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         links = stored(passed.where("a != b").distinct(), "components")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38)"))).first()
         if state == before:
