@@ -47,9 +47,11 @@ HEX_TEXT = r"^[0-9A-Fa-f]+$"
 def text_to_long(s: Column) -> Column:
     """Numeric text to bigint, a fraction truncated toward zero, exactly.
 
-    The text goes through decimal(38,18), never double, so no digit is lost.
+    The text goes through decimal(38,18), never double, so no digit is lost;
+    digits beyond 18 decimals are cut off, as the cast would round them.
     """
-    return F.when(s.rlike(NUMERIC_TEXT), s.try_cast("decimal(38,18)").try_cast("bigint"))
+    cut = F.regexp_replace(s, r"(\.\d{18})\d+", "$1")
+    return F.when(s.rlike(NUMERIC_TEXT), cut.try_cast("decimal(38,18)").try_cast("bigint"))
 
 
 def text_to_double(s: Column) -> Column:

@@ -19,8 +19,10 @@ def utc_date(ts: Column) -> Column:
 
 def utc_iso_text(ts: Column) -> Column:
     """An instant as 'YYYY-MM-DDTHH:MM:SSZ' in UTC."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    second = F.pmod(F.floor(F.unix_micros(ts) / F.lit(1_000_000)), F.lit(86_400))
+    text = F.format_string("%sT%02d:%02d:%02dZ", utc_date(ts).cast("string"), F.floor(second / 3600),
+                           F.floor(second / 60) % 60, second % 60)
+    return F.when(ts.isNotNull(), text)
 
 
 def floor_to_period(ts: Column, period_seconds: int) -> Column:

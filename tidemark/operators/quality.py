@@ -62,7 +62,8 @@ def audit_table(df: DataFrame, table_name: str, keys: Sequence[str], cursor: str
     # Rows are compared by a SHA-256 digest of their canonical JSON, so the
     # shuffle moves 64 characters per row instead of whole rows.
     cols = [comparable(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields]
-    digest = F.sha2(F.to_json(F.struct(*cols)), 256).alias("_row")
+    times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    digest = F.sha2(F.to_json(F.struct(*cols), times), 256).alias("_row")
     rep = (df.select(digest).groupBy("_row").count()
            .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("repeat_rows")))
     name = F.lit(table_name).alias("table_name")

@@ -12,7 +12,7 @@ Paging styles (option ``style``):
 * ``starting_after``: while ``has_more`` is true, request again with the id
   of the last record of ``data`` as ``starting_after``.
 
-A read that reaches ``max_pages`` before the last page fails instead of
+A read that reaches a given ``max_pages`` before the last page fails instead of
 returning a partial listing, which would make missing rows look deleted.
 Throttled requests (429) back off and retry a bounded number of times.
 
@@ -51,15 +51,18 @@ class Response:
 
 
 class HttpsTransport:
-    def __init__(self, token: str | None, retries: int = 5, backoff_seconds: float = 1.0):
-        self.token, self.retries, self.backoff = token, retries, backoff_seconds
+    """Reads over the network; the token goes to ``host`` only, whatever host a next link names."""
+
+    def __init__(self, token: str | None, host: str, retries: int = 5, backoff_seconds: float = 1.0):
+        self.token, self.host, self.retries, self.backoff = token, host, retries, backoff_seconds
+
+    def headers(self, url: str) -> dict[str, str]:
+        own = self.token and urllib.parse.urlsplit(url).netloc == self.host
+        return {"Accept": "application/json"} | ({"Authorization": f"Bearer {self.token}"} if own else {})
 
     def get(self, url: str) -> Response:
-        headers = {"Accept": "application/json"}
-        if self.token:
-            headers["Authorization"] = f"Bearer {self.token}"
         for attempt in range(self.retries + 1):
-            request = urllib.request.Request(url, headers=headers)
+            request = urllib.request.Request(url, headers=self.headers(url))
             try:
                 with urllib.request.urlopen(request, timeout=60) as resp:
                     return Response(resp.status, resp.headers.get("Link"), resp.read().decode("utf-8"))
@@ -139,7 +142,7 @@ class PagesReader(DataSourceReader):
         self.options = options
         self.starts = [u for u in options.get("starts", "").split("\n") if u.strip()]
         self.style = options.get("style", "link")
-        self.max_pages = int(options.get("max_pages", "1000"))
+        self.max_pages = int(options.get("max_pages", "0"))
 
     def partitions(self):
         return [StartPartition(i, url.strip()) for i, url in enumerate(self.starts)]
@@ -147,17 +150,21 @@ class PagesReader(DataSourceReader):
     def _transport(self):
         if self.options.get("transport", "https") == "recorded":
             return RecordedTransport(self.options["recorded"])
-        return HttpsTransport(self.options.get("token"))
+        home = self.options.get("base_url") or next(iter(self.starts), "")
+        return HttpsTransport(self.options.get("token"), urllib.parse.urlsplit(home).netloc)
 
     def read(self, partition: StartPartition):
         transport = self._transport()
         base = self.options.get("base_url", "")
-        url, number = partition.url, 0
+        url, number, seen = partition.url, 0, set()
         while url is not None:
             number += 1
-            if number > self.max_pages:
+            if self.max_pages and number > self.max_pages:
                 raise RuntimeError(f"more than {self.max_pages} pages after {partition.url}; refusing a partial read")
             full = url if "://" in url else base + url
+            if full in seen:
+                raise RuntimeError(f"paging after {partition.url} came back to {full}")
+            seen.add(full)
             resp = transport.get(full)
             request = full[len(base):] if base and full.startswith(base) else full
             yield (partition.index * PAGE_ID_STRIDE + number, self.options.get("source"),

@@ -92,7 +92,7 @@ def page_continuations(pages: DataFrame) -> DataFrame:
     """
     ok = pages.where(F.col("status_code") == 200)
     body = F.from_json("body", "data array<variant>, has_more variant")
-    last = F.element_at(body["data"], -1)
+    last = F.try_element_at(body["data"], F.lit(-1))
     more = F.coalesce(F.try_variant_get(body["has_more"], "$", "boolean"), F.lit(False)) & \
         (J.kind(body["has_more"]) == "boolean")
     stripe_next = F.when(more, C.text_value(J.field(last, "id")))
