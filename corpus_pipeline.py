@@ -18,7 +18,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has; those with nothing else in them go."""
-    cut = lines.drop_repeated_lines(docs)
+    # Stored first: a filter on computed columns would have Spark compute them again inside the filter.
+    cut = stored(lines.drop_repeated_lines(docs), "shortened")
     gone = (F.col("lines_removed") > 0) & (F.trim("text") == "")
     return cut.where(~F.coalesce(gone, F.lit(False))).select(
         *(F.char_length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c for c in docs.columns))
@@ -33,7 +34,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without ten words in a row from a benchmark item."""
     marked = decontaminate.benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"))
-    return marked.where(F.size("hits") == 0).select(docs.columns)
+    found = stored(marked.select("doc_id", (F.size("hits") > 0).alias("hit")), "contamination").where("hit")
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
