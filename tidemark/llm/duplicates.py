@@ -28,7 +28,7 @@ from tidemark.llm.store import stored
 from tidemark.tables import read_table
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
-#: At similarity 0.8 a pair misses all bands once in 30,000 times; at 0.5 it meets in one 4 times in 10.
+#: At similarity 0.8 a pair misses all bands once in 30,000 times; at 0.5 it meets in one 7 times in 10.
 BANDS, ROWS = 20, 4
 #: Most texts whose ids are sent to every executor to pick candidates while reading; more are joined by a shuffle.
 BROADCAST_IDS = 4_000_000
