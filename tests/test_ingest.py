@@ -1,8 +1,12 @@
+import datetime as dt
+
 import pytest
 
 from tests.helpers import assert_same, data_dir
 from tidemark.connectors import catalog as G
+from tidemark.operators import changes as K
 from tidemark.plans import ingest as I
+from tidemark.streaming.state import KeyedTable
 
 
 @pytest.mark.parametrize("scale", ["sf0.001"])
@@ -27,7 +31,52 @@ def test_rerun_resumes_from_stored_offsets(spark, tmp_path):
     assert first == again
     assert {tuple(r) for r in spark.read.parquet(history).select("id", "valid_from", "valid_to").collect()} == versions
     assert versions
-    assert I.Destinations(dest).offset(spark, "stripe/payments_charges") is not None
+
+
+# Made-up rows: key, sequence in minutes, value.
+FIRST, LATER = [(1, 10, "a"), (2, 10, "a"), (3, 10, "a")], [(1, 5, "late"), (4, 10, "same instant"), (2, 12, "b")]
+
+
+def numbered(rows):
+    return [(k, dt.datetime(2025, 3, 1, 0, m), v) for k, m, v in rows]
+
+
+@pytest.mark.parametrize("mode, scd", [("append", "APPEND_ONLY"), ("cdc_with_deletes", "SCD_TYPE_1"),
+                                       ("cdc_with_deletes", "SCD_TYPE_2")])
+def test_rerun_lands_late_rows_and_late_deletes(spark, tmp_path, mode, scd):
+    root, dest = str(tmp_path / "raw"), I.Destinations(str(tmp_path / "dest"))
+    plan = I.TablePlan("made.up", mode, scd, ["k"], "at", "up", "landed")
+    feed = I.Feed("rows", lambda rows: rows, "gone", lambda rows: rows.select("k", "at"))
+
+    def arrive(name, rows):
+        spark.createDataFrame(numbered(rows), "k long, at timestamp, v string").write.mode("append").parquet(f"{root}/{name}.parquet")
+
+    arrive("rows", FIRST)
+    arrive("gone", [(9, 1, None)])
+    I.land(spark, plan, root, feed, dest)
+    arrive("rows", LATER)
+    arrive("gone", [(3, 11, None), (2, 11, None)])  # the delete of key 2 is older than its last change
+    for _ in range(2):
+        base = I.land(spark, plan, root, feed, dest)
+        if mode == "append":
+            got = [(r.k, r.at.minute, r.v) for r in spark.read.parquet(f"{base}/data").collect()]
+            assert sorted(got) == sorted(FIRST + LATER)
+        elif scd == "SCD_TYPE_1":
+            got = {(r.k, r.v) for r in KeyedTable(base, ["k"], ["at"], deleted=K.DELETE_FLAG).current(spark).collect()}
+            assert got == {(1, "a"), (2, "b"), (4, "same instant")}
+        else:
+            got = {(r.k, r.v, r.valid_from.minute, r.valid_to and r.valid_to.minute)
+                   for r in spark.read.parquet(f"{base}/history").collect()}
+            assert got == {(1, "late", 5, 10), (1, "a", 10, None), (2, "a", 10, 11), (2, "b", 12, None),
+                           (3, "a", 10, 11), (4, "same instant", 10, None)}
+
+
+def test_snapshot_names_its_latest_run(spark, tmp_path):
+    dest = I.Destinations(str(tmp_path / "dest"))
+    assert dest.latest_run(spark, "a/b") is None
+    dest.record_run(spark, "a/b", "first")
+    dest.record_run(spark, "a/b", "second")
+    assert dest.latest_run(spark, "a/b").endswith("/runs/second")
 
 
 def test_unknown_ingestion_type_raises_when_strict(spark, tmp_path):

@@ -10,57 +10,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.connectors import cloudwatch, github, hubspot, mixpanel, stripe, zendesk
-from tidemark.operators import changes as K
-from tidemark.plans.ingest import Destinations, Feed, land_catalog
+from tidemark.plans.ingest import Destinations, Feed, Reader, land, land_catalog, plan_rows, resolve_plan
 from tidemark.session import fresh_folder
 from tidemark.sources import pages as S
 from tidemark.tables import read_table
 
 
-def _issues(spark: SparkSession, root: str) -> Feed:
-    issues = github.typed_issues(S.issue_records(read_table(spark, root, "landed_pages")))
-    return Feed(issues, tiebreak=["fetched_at", "page_id", "position"], lookback_seconds=github.LOOKBACK_SECONDS)
+def _issues(root: str) -> Feed:
+    return Feed("landed_pages", lambda pages: github.typed_issues(S.issue_records(pages)),
+                tiebreak=["fetched_at", "page_id", "position"])
 
 
-def _charges(spark: SparkSession, root: str) -> Feed:
-    charges = stripe.typed_charges(S.charge_records(read_table(spark, root, "landed_pages"), with_text=True))
-    return Feed(charges, tiebreak=["fetched_at", "page_id", "position"])
+def _charges(root: str) -> Feed:
+    return Feed("landed_pages", lambda pages: stripe.typed_charges(S.charge_records(pages, with_text=True)),
+                tiebreak=["fetched_at", "page_id", "position"])
 
 
-def _branches(spark: SparkSession, root: str) -> Feed:
-    listings = read_table(spark, root, "branch_snapshots").select(
-        "snapshot_id", *github.BRANCH_KEYS, *github.BRANCH_TRACKED)
-    return Feed(listings, version="snapshot_id", tracked=github.BRANCH_TRACKED)
+def _branches(root: str) -> Feed:
+    return Feed("branch_snapshots", lambda rows: rows.select("snapshot_id", *github.BRANCH_KEYS, *github.BRANCH_TRACKED),
+                version="snapshot_id", tracked=github.BRANCH_TRACKED)
 
 
-def _events(spark: SparkSession, root: str) -> Feed:
-    lines = mixpanel.parse_lines(read_table(spark, root, "export_lines")).where("is_good")
-    events = lines.select("line_id", *mixpanel.event_columns(),
-                          mixpanel.custom_properties().alias("custom_properties"))
-    return Feed(events, sequence_columns={"properties.time": "time"})
+def _events(root: str) -> Feed:
+    def typed(lines: DataFrame) -> DataFrame:
+        return mixpanel.parse_lines(lines).where("is_good").select(
+            "line_id", *mixpanel.event_columns(), mixpanel.custom_properties().alias("custom_properties"))
+    return Feed("export_lines", typed, sequence_columns={"properties.time": "time"})
 
 
-def _tickets(spark: SparkSession, root: str) -> Feed:
-    feed = zendesk.ticket_versions(read_table(spark, root, "ticket_feed"),
-                                   [*zendesk.TICKET_COLUMNS, "fetched_at"])
-    return Feed(feed, tiebreak=["updated_at", "fetched_at"])
+def _tickets(root: str) -> Feed:
+    return Feed("ticket_feed", lambda rows: zendesk.ticket_versions(rows, [*zendesk.TICKET_COLUMNS, "fetched_at"]),
+                tiebreak=["updated_at", "fetched_at"])
 
 
-def _comments(spark: SparkSession, root: str) -> Feed:
-    return Feed(zendesk.ticket_comments(spark, root), tiebreak=["created_at"])
+def _comments(root: str) -> Feed:
+    return Feed("ticket_events", zendesk.comments_of, tiebreak=["created_at"])
 
 
-def _metrics(spark: SparkSession, root: str) -> Feed:
-    pts = cloudwatch.datapoints(read_table(spark, root, "metric_results"), read_table(spark, root, "metric_queries"))
-    return Feed(cloudwatch.with_dimensions(pts), lookback_seconds=cloudwatch.LOOKBACK_SECONDS)
+def _metrics(root: str) -> Feed:
+    def typed(results: DataFrame) -> DataFrame:
+        queries = read_table(results.sparkSession, root, "metric_queries")
+        return cloudwatch.with_dimensions(cloudwatch.datapoints(results, queries))
+    return Feed("metric_results", typed)
 
 
-def _crm(object_type: str):
-    def reader(spark: SparkSession, root: str) -> Feed:
-        ups = hubspot.changes(spark, root).where(F.col("object_type") == object_type)
-        dels = hubspot.archives(spark, root).where(F.col("object_type") == object_type) \
-            .withColumnRenamed("archived_at", "updated_at")
-        return Feed(ups, deletes=dels, sequence_columns={"updatedAt": "updated_at"}, tiebreak=["fetched_at"])
+def _crm(object_type: str) -> Reader:
+    def reader(root: str) -> Feed:
+        of_type = F.col("object_type") == object_type
+        return Feed("crm_changes", lambda rows: hubspot.typed_changes(rows).where(of_type),
+                    "crm_archive", lambda rows: hubspot.typed_archives(rows).where(of_type)
+                    .withColumnRenamed("archived_at", "updated_at"),
+                    sequence_columns={"updatedAt": "updated_at"}, tiebreak=["fetched_at"])
     return reader
 
 
@@ -90,18 +90,19 @@ def ingest_all_tables(spark: SparkSession, root: str, destinations: str | None =
 
 
 def full_refresh_tickets(spark: SparkSession, root: str, destinations: str | None = None) -> DataFrame:
-    """Rebuilds the ticket current-state table from the whole feed in a new generation.
+    """Rebuilds the ticket tables from the whole feed in a new generation of the catalogued destination.
 
     The new generation starts with no offsets, so nothing an earlier run left
-    (rows or stored cursors) survives in what readers see.
+    (rows or stored offsets) survives in what readers see.  Beside the table in
+    its catalogued mode it holds the current state, which is returned.
     """
     dest = Destinations(destinations or fresh_folder(spark, "destinations"))
-    dest.new_generation(spark, "tickets")
-    current = zendesk.current_tickets(read_table(spark, root, "ticket_feed"))
-    path = dest.path(spark, "tickets")
-    current.write.parquet(f"{path}/data")
-    dest.record_offset(spark, "tickets", spark.read.parquet(f"{path}/data").agg(F.max("updated_at")).first()[0])
-    return spark.read.parquet(f"{path}/data").select("id", "updated_at", "status", "generated_timestamp")
+    catalog = read_table(spark, root, "connector_tables").where("table_id = 'zendesk.tickets'")
+    for plan in plan_rows(resolve_plan(catalog)):
+        dest.new_generation(spark, plan.folder)
+        path = land(spark, plan, root, _tickets(root), dest)
+    zendesk.current_tickets(read_table(spark, root, "ticket_feed")).write.parquet(f"{path}/current")
+    return spark.read.parquet(f"{path}/current").select("id", "updated_at", "status", "generated_timestamp")
 
 
 INGEST_PLAN_SQL = """

@@ -32,16 +32,23 @@ MAX_CATALOG_PROPERTIES = 10_000
 def changes(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """CRM record versions with ``updated_at`` and ``created_at`` as instants."""
     df = read_table(spark, root, "crm_changes")
-    if columns:
-        df = df.select(*columns)
+    return typed_changes(df.select(*columns) if columns else df)
+
+
+def typed_changes(df: DataFrame) -> DataFrame:
+    """CRM record versions as landed, their times as instants."""
     typed = {c: C.zoned_iso_to_timestamp(F.col(c)) for c in ("updated_at", "created_at") if c in df.columns}
     return df.withColumns(typed)
 
 
 def archives(spark: SparkSession, root: str) -> DataFrame:
     """Archived records as deletes, ``archived_at`` as an instant."""
-    df = read_table(spark, root, "crm_archive").select("object_type", "id", "archived_at")
-    return df.withColumn("archived_at", C.zoned_iso_to_timestamp(F.col("archived_at")))
+    return typed_archives(read_table(spark, root, "crm_archive"))
+
+
+def typed_archives(df: DataFrame) -> DataFrame:
+    """Archived records as landed: keys and ``archived_at`` as an instant."""
+    return df.select("object_type", "id", "archived_at").withColumn("archived_at", C.zoned_iso_to_timestamp(F.col("archived_at")))
 
 
 def current_records(upserts: DataFrame, deletes: DataFrame) -> DataFrame:

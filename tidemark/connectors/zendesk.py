@@ -96,8 +96,11 @@ def ticket_comments(spark: SparkSession, root: str) -> DataFrame:
     Child fields override the event's where the child's value is not NULL.
     Exact repeats of an event count once.
     """
-    events = read_table(spark, root, "ticket_events").select(
-        "id", "ticket_id", "created_at", "updated_at", "updater_id", "child_events")
+    return write_table(spark, comments_of(read_table(spark, root, "ticket_events")), "ticket_comments")
+
+
+def comments_of(events: DataFrame) -> DataFrame:
+    """The comments inside audit events, each once."""
     comments = P.explode_children(
         events, "child_events", F.col("_child.event_type") == "Comment",
         inherit={"created_at": "created_at"},
@@ -107,7 +110,7 @@ def ticket_comments(spark: SparkSession, root: str) -> DataFrame:
         "id", "event_id", "ticket_id", "author_id", "body", "public",
         C.zoned_iso_to_timestamp(F.col("created_at")).alias("created_at"),
         C.zoned_iso_to_timestamp(F.col("updated_at")).alias("updated_at"))
-    return write_table(spark, typed.dropDuplicates(["event_id", "id"]), "ticket_comments")
+    return typed.dropDuplicates(["event_id", "id"])
 
 
 def ticket_event_children(spark: SparkSession, root: str) -> DataFrame:

@@ -12,11 +12,13 @@ sequence, SCD type and destination.  Resolution rules:
 * an unknown ingestion type is rejected, never silently skipped.
 
 The SCD type, keys and sequence are landing options: they are never passed to
-the source reader.  Each landed table gets a destination folder; the greatest
-sequence landed is appended to an offsets log, so a rerun reads only newer
-changes (less the source's look-back) and merges them: type 1 into a
-bucketed keyed table, type 2 into a bucketed change log whose touched
-buckets get their history recomputed.
+the source reader.  Each feed is followed by a file stream with a checkpoint of
+its own, so a rerun reads exactly what has arrived since, however old its
+rows are, and deletes resume apart from changes.  Type 1 merges into a
+keyed table, type 2 into a change log whose history is recomputed; both can
+take a batch twice.  Appended tables are written by Spark's file sink, which
+commits each batch once.  Snapshot tables are computed anew from all listings;
+a log names the latest finished run.
 
 Destinations are never deleted.  A full refresh writes a new generation of
 the table and starts new offsets; readers follow the latest generation in the
@@ -29,17 +31,16 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.operators import changes as K
 from tidemark.streaming.state import HistoryTable, KeyedTable
-from tidemark.tables import path_exists
+from tidemark.tables import path_exists, read_table, stream_table
 
 MODES = ["cdc", "cdc_with_deletes", "snapshot", "append"]
 DEFAULT_SCD = "SCD_TYPE_1"
-# Above this many catalog rows the catalog is not a table list.
-MAX_CATALOG_TABLES = 100_000
 
 
 def resolve_plan(catalog: DataFrame) -> DataFrame:
@@ -68,37 +69,40 @@ class TablePlan:
     status: str
     dataset: str | None = None
 
+    @property
+    def folder(self) -> str:
+        """Where the table lies: per source, as two sources may name the same destination."""
+        return f"{self.table_id.split('.')[0]}/{self.destination}"
+
 
 @dataclass
 class Feed:
-    """What a source reader gives for one table: typed changes, and deletes for ``cdc_with_deletes``.
+    """How to read one table: the raw tables of its changes and deletes, and how to type their rows.
 
     ``sequence_columns`` maps a catalog cursor name to the typed column that
     holds it; ``version`` names the listing column of snapshot feeds.
     """
-    changes: DataFrame
-    deletes: DataFrame | None = None
+    table: str
+    changes: Callable[[DataFrame], DataFrame]
+    delete_table: str | None = None
+    deletes: Callable[[DataFrame], DataFrame] | None = None
     sequence_columns: dict[str, str] = field(default_factory=dict)
     tiebreak: list[str] = field(default_factory=list)
     version: str | None = None
     tracked: list[str] = field(default_factory=list)
-    lookback_seconds: int = 0
 
 
-Reader = Callable[[SparkSession, str], Feed]
+Reader = Callable[[str], Feed]
 
 
 def plan_rows(plan: DataFrame) -> list[TablePlan]:
-    """The plan on the driver: bounded by the number of catalogued tables, which is checked."""
-    rows = plan.limit(MAX_CATALOG_TABLES + 1).collect()
-    if len(rows) > MAX_CATALOG_TABLES:
-        raise ValueError("catalog too large to plan")
+    """The plan on the driver: one row per catalogued table."""
     return [TablePlan(r.table_id, r.mode, r.scd_type, list(r.keys), r.sequence, r.destination, r.status, r.dataset)
-            for r in rows]
+            for r in plan.toLocalIterator()]
 
 
 class Destinations:
-    """Landed tables below one root: generations, offsets and data."""
+    """Landed tables below one root: generations, runs and data."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -126,67 +130,58 @@ class Destinations:
     def path(self, spark: SparkSession, name: str) -> str:
         return f"{self.root}/{name}/gen={self.generation(spark, name)}"
 
-    def offset(self, spark: SparkSession, name: str) -> str | None:
-        """The greatest sequence landed so far in the current generation, as text."""
-        log = self._read(spark, f"{self.path(spark, name)}/_offsets")
-        if log is None:
-            return None
-        return log.orderBy(F.col("recorded").desc()).first()["cursor"]
+    def latest_run(self, spark: SparkSession, name: str) -> str | None:
+        """The folder of the latest finished run of a snapshot table."""
+        base = self.path(spark, name)
+        log = self._read(spark, f"{base}/_runs")
+        return None if log is None else f"{base}/runs/{log.orderBy(F.col('finished').desc()).first()['run']}"
 
-    def record_offset(self, spark: SparkSession, name: str, cursor) -> None:
-        """Appends the greatest sequence landed (a value, or None for nothing new) to the offsets log."""
-        if cursor is None:
-            return
-        text = cursor.isoformat() if hasattr(cursor, "isoformat") else str(cursor)
-        (spark.createDataFrame([(text,)], "cursor string").withColumn("recorded", F.current_timestamp())
-         .write.mode("append").parquet(f"{self.path(spark, name)}/_offsets"))
+    def record_run(self, spark: SparkSession, name: str, run: str) -> None:
+        (spark.createDataFrame([(run,)], "run string").withColumn("finished", F.current_timestamp())
+         .write.mode("append").parquet(f"{self.path(spark, name)}/_runs"))
 
 
-def land(spark: SparkSession, plan: TablePlan, feed: Feed, dest: Destinations) -> str:
-    """Lands one table in its mode; returns the folder holding its data."""
+def land(spark: SparkSession, plan: TablePlan, root: str, feed: Feed, dest: Destinations) -> str:
+    """Lands what has arrived for one table since the last run, in its mode; returns the table's folder."""
     if plan.mode not in MODES:
         raise ValueError(f"{plan.table_id}: unknown ingestion type {plan.mode!r}")
-    # Destinations are kept per source: two sources may name the same destination.
-    folder = f"{plan.table_id.split('.')[0]}/{plan.destination}"
-    base = dest.path(spark, folder)
-    seq = feed.sequence_columns.get(plan.sequence or "", plan.sequence) if plan.sequence else None
-    changes = feed.changes
-    since = dest.offset(spark, folder) if plan.mode in ("append", "cdc", "cdc_with_deletes") else None
-    if since is not None and seq:
-        seq_type = dict(changes.dtypes)[seq]
-        bound = F.lit(since).try_cast(seq_type)
-        if plan.mode == "append":
-            changes = changes.where(F.col(seq) > bound)
-        else:
-            if seq_type == "timestamp" and feed.lookback_seconds:
-                bound = bound - F.expr(f"INTERVAL {int(feed.lookback_seconds)} SECONDS")
-            changes = changes.where(F.col(seq) >= bound)
-    deletes = feed.deletes if plan.mode == "cdc_with_deletes" else None
-    # The greatest sequence is observed while the landing write runs: no second pass.
-    seen = Observation(f"cursor_{uuid.uuid4().hex}")
-    if seq:
-        changes = changes.observe(seen, F.max(seq).alias("cursor"))
-    run = uuid.uuid4().hex
+    base = dest.path(spark, plan.folder)
+    seq = feed.sequence_columns.get(plan.sequence or "", plan.sequence)
+    if plan.mode == "snapshot":
+        compute = K.snapshot_history if plan.scd_type == "SCD_TYPE_2" else K.snapshot_current
+        run = uuid.uuid4().hex
+        compute(feed.changes(read_table(spark, root, feed.table)), feed.version, plan.keys, feed.tracked) \
+            .write.parquet(f"{base}/runs/{run}")
+        dest.record_run(spark, plan.folder, run)
+        return base
+    arrived = stream_table(spark, root, feed.table)
     if plan.mode == "append":
-        changes.write.mode("append").parquet(f"{base}/data")
-    elif plan.mode == "snapshot":
-        if plan.scd_type == "SCD_TYPE_2":
-            out = K.snapshot_history(changes, feed.version, plan.keys, feed.tracked)
-        else:
-            out = K.snapshot_current(changes, feed.version, plan.keys, feed.tracked)
-        out.write.parquet(f"{base}/runs/{run}")
-    elif plan.scd_type == "SCD_TYPE_2":
-        unified = K.unify_changes(changes, deletes, plan.keys, seq)
-        payload = [c for c in changes.columns if c not in (*plan.keys, seq, *feed.tiebreak)]
-        HistoryTable(base, plan.keys, seq, feed.tiebreak, payload).merge(unified, 0)
+        _drain(feed.changes(arrived).writeStream.format("parquet").option("path", f"{base}/data"), f"{base}/_offsets/changes")
+        return base
+    no_changes = feed.changes(read_table(spark, root, feed.table).limit(0))
+    if plan.scd_type == "SCD_TYPE_2":
+        payload = [c for c in no_changes.columns if c not in (*plan.keys, seq, *feed.tiebreak)]
+        table = HistoryTable(base, plan.keys, seq, feed.tiebreak, payload)
     else:
-        unified = K.unify_changes(changes, deletes, plan.keys, seq)
-        KeyedTable(base, plan.keys, [seq, K.DELETE_FLAG, *feed.tiebreak], deleted=K.DELETE_FLAG).merge(unified, 0)
-    if seq:
-        dest.record_offset(spark, folder, seen.get.get("cursor"))
+        table = KeyedTable(base, plan.keys, [seq, K.DELETE_FLAG, *feed.tiebreak], deleted=K.DELETE_FLAG)
+
+    def merge_changes(rows: DataFrame, epoch: int) -> None:
+        table.merge(K.unify_changes(feed.changes(rows), None, plan.keys, seq), epoch)
+
+    def merge_deletes(rows: DataFrame, epoch: int) -> None:
+        table.merge(K.unify_changes(no_changes, feed.deletes(rows), plan.keys, seq), epoch)
+
+    _drain(arrived.writeStream.foreachBatch(merge_changes), f"{base}/_offsets/changes")
+    if plan.mode == "cdc_with_deletes" and feed.deletes:
+        _drain(stream_table(spark, root, feed.delete_table).writeStream.foreachBatch(merge_deletes), f"{base}/_offsets/deletes")
     return base
 
 
+def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Runs a stream over everything that has arrived, then stops; raises what made it fail."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
 def land_catalog(spark: SparkSession, catalog: DataFrame, root: str, readers: dict[str, Reader],
                  dest: Destinations, strict: bool = True) -> DataFrame:
     """Lands every catalogued table that has data; returns the resolved plan.
@@ -202,5 +197,5 @@ def land_catalog(spark: SparkSession, catalog: DataFrame, root: str, readers: di
             continue
         if row.status != "landed" or row.table_id not in readers:
             continue
-        land(spark, row, readers[row.table_id](spark, root), dest)
+        land(spark, row, root, readers[row.table_id](root), dest)
     return plan.drop("dataset")

@@ -14,6 +14,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table as a stream of the files that land in it, each read once, however old it is."""
+    # The pattern matches a table that is a single file as well as a folder of files.
+    return (spark.readStream.schema(read_table(spark, root, name).schema).option("maxFileAge", "36500d")
+            .parquet(f"{root.rstrip('/')}/{name}.parquet*"))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
