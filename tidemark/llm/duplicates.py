@@ -128,13 +128,22 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(shared >= SIMILARITY * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b")
 
 
+def through_smallest(links: DataFrame) -> DataFrame:
+    """The same groups with fewer links: each id keeps its smallest neighbour, which its other smaller ones join."""
+    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    least = links.groupBy("b").agg(F.min("a").alias("root"))
+    others = links.join(least, "b").where("a != root").select("root", F.col("a").alias("b"))
+    return least.select("root", "b").union(others).distinct().toDF("a", "b")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``doc_id`` and the smallest id (``root``) it is connected to, for every id with a link.
 
     In every round each id passes its smallest neighbour on to all neighbours,
     and links to larger ones go, until only links to the smallest id are left.
     """
-    links, before = links.where("a != b"), None
+    # Stored first, as the links are read more than once and can be costly to find.
+    links, before = stored(through_smallest(stored(links.where("a != b"), "links")), "components"), None
     while True:
         both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select("x.*")
         least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("root"))
