@@ -212,9 +212,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     sets = stored(shingle_sets(docs.join(ids, "doc_id", "left_semi")), "shingles")
     led = members.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(similar(led, sets), "links")
-    groups = links.groupBy(F.col("b").alias("doc_id")).agg(F.min("a").alias("root"))
-    groups = components(links.union(similar(by_rare_shingles(apart(members, groups), sets), sets)))
+    # Whole groups first: only texts of different groups have to be compared by their rare shingles.
+    groups = components(similar(led, sets))
+    bridges = similar(by_rare_shingles(apart(members, groups), sets), sets)
+    groups = components(groups.select(F.col("root").alias("a"), F.col("doc_id").alias("b")).union(bridges))
     known = texts.select(*content, "first").join(groups.withColumnRenamed("doc_id", "first"), "first", "left")
     known = known.select(*content, F.coalesce("root", "first").alias("class_id"))
     return signed.join(known, content, "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
