@@ -12,9 +12,9 @@ sequence, SCD type and destination.  Resolution rules:
 * an unknown ingestion type is rejected, never silently skipped.
 
 The SCD type, keys and sequence are landing options: they are never passed to
-the source reader.  Each feed is followed by a file stream with a checkpoint of
-its own, so a rerun reads exactly what has arrived since, however old its
-rows are, and deletes resume apart from changes.  Type 1 merges into a
+the source reader.  Each table is followed by a file stream whose
+checkpoint keeps one offset per feed, so a rerun reads exactly what has arrived
+since, however old its rows are.  Type 1 merges into a
 keyed table, type 2 into a change log whose history is recomputed; both can
 take a batch twice.  Appended tables are written by Spark's file sink, which
 commits each batch once.  Snapshot tables are computed anew from all listings;
@@ -165,15 +165,15 @@ def land(spark: SparkSession, plan: TablePlan, root: str, feed: Feed, dest: Dest
     else:
         table = KeyedTable(base, plan.keys, [seq, K.DELETE_FLAG, *feed.tiebreak], deleted=K.DELETE_FLAG)
 
-    def merge_changes(rows: DataFrame, epoch: int) -> None:
-        table.merge(K.unify_changes(feed.changes(rows), None, plan.keys, seq), epoch)
-
-    def merge_deletes(rows: DataFrame, epoch: int) -> None:
-        table.merge(K.unify_changes(no_changes, feed.deletes(rows), plan.keys, seq), epoch)
-
-    _drain(arrived.writeStream.foreachBatch(merge_changes), f"{base}/_offsets/changes")
     if plan.mode == "cdc_with_deletes" and feed.deletes:
-        _drain(stream_table(spark, root, feed.delete_table).writeStream.foreachBatch(merge_deletes), f"{base}/_offsets/deletes")
+        # One stream over both feeds: its checkpoint keeps an offset for each, and a batch is merged once.
+        gone = feed.deletes(stream_table(spark, root, feed.delete_table))
+        merging = K.unify_changes(feed.changes(arrived), gone, plan.keys, seq).writeStream.foreachBatch(
+            lambda rows, epoch: table.merge(rows, epoch))
+    else:
+        merging = arrived.writeStream.foreachBatch(
+            lambda rows, epoch: table.merge(K.unify_changes(feed.changes(rows), None, plan.keys, seq), epoch))
+    _drain(merging, f"{base}/_offsets/changes")
     return base
 
 
