@@ -190,6 +190,17 @@ def test_later_passages_go(spark):
     assert lines.drop_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_later_passages_inside_lines_go(spark):
+    told = "The ferry left the harbour before dawn. Nobody on the pier had seen it go, they said! Was it ever there in the first place?"
+    endless = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, told), (2, f"Here is what we were told that day. {told} And then it rained for a week.\nThe end."), (3, told),
+            (4, f"{endless}\nx"), (5, f"y\n{endless}\nz"), (6, "Yes. No. Well."), (7, "Yes. No. Well."), (8, "One sentence that is kept here. Another.  \n")]
+    got = lines.drop_repeated_lines(table(spark, rows))
+    assert sorted((r.doc_id, r.text, r.lines_removed) for r in got.collect()) == [
+        (1, told, 0), (2, "Here is what we were told that day.\nAnd then it rained for a week.\nThe end.", 3), (3, "", 3),
+        (4, f"{endless}\nx", 0), (5, "y\nz", 1), (6, "Yes. No. Well.", 0), (7, "Yes. No. Well.", 0), (8, rows[-1][1], 0)]
+
+
 def test_language_of_texts_not_learnt_from(spark):
     sources = {"ab": "ka lo mi ne tu".split(), "cd": "ör zü spa tri ke".split()}
     rng = random.Random(4)
