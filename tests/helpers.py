@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = ["connector_tables", "crm_properties", "ticket_feed", "ticket_events", "crm_changes",
           "crm_archive", "export_lines", "metric_queries", "metric_results", "branch_snapshots",
-          "landed_pages"]
+          "landed_pages", "object_pages"]
 
 
 def data_dir(scale: str) -> str:

@@ -21,7 +21,7 @@ def test_other_incremental(spark, scale):
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_engage_profiles(spark, scale):
     root = data_dir(scale)
-    assert_same(M.mixpanel_engage_profiles(spark, root).drop("custom_properties"), M.ENGAGE_PROFILES_SQL, root)
+    assert_same(M.mixpanel_engage_profiles(spark, root), M.ENGAGE_PROFILES_SQL, root)
 
 
 def test_repositories_and_accounts(spark):
@@ -32,9 +32,14 @@ def test_repositories_and_accounts(spark):
     assert {r.repository_owner for r in G.github_repositories(spark, root, owner=one).collect()} == {one}
     with pytest.raises(ValueError):
         G.github_repositories(spark, root, owner="a", org="b")
-    accounts = G.github_accounts(spark, root)
-    assert accounts.where("account_type = 'User'").count() == accounts.where("account_type = 'User'") \
-        .select("login").distinct().count()
+    accounts = G.github_accounts(spark, root).collect()
+    assert sorted((a.account_type, a.login) for a in accounts) == [
+        ("Organization", "org-00-amber"), ("Organization", "org-00-basin"), ("Organization", "org-hub"), ("User", "dev-117")]
+
+
+def test_profiles_without_a_good_time_are_kept(spark):
+    found = M.mixpanel_engage_profiles(spark, data_dir("sf0.01"), since="2025-04-30")
+    assert found.count() > 0 and found.where("last_seen is not null").count() == 0
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])

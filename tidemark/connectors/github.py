@@ -1,4 +1,4 @@
-"""Code-hosting tables from raw issue pages.
+"""Code-hosting tables from raw API pages.
 
 Issue pages are JSON arrays of issues (pull requests included) fetched per
 repository; the repository is in the request path.  Fields arrive loosely
@@ -18,7 +18,7 @@ from tidemark.functions import json as J
 from tidemark.operators import changes as K
 from tidemark.plans.publish import write_table
 from tidemark.sources import pages as S
-from tidemark.sqlcheck import jlong, jtext, jts, page_records, text_date
+from tidemark.sqlcheck import jbool, jlong, jtext, jtextmap, jts, page_records, text_date
 from tidemark.tables import read_table
 
 # Fields of the current-state issues table.
@@ -232,29 +232,29 @@ FROM ({BRANCH_HISTORY_SQL}) WHERE is_current
 """
 
 
-# ------------------------------------------------ tables derived from issue pages
-# Pull requests, repositories and accounts all appear inside landed issue pages.
+# ------------------------------------------------ pull requests, repositories, accounts
 
 def github_pull_requests(spark: SparkSession, root: str, since: str | None = None,
                          lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """Current pull requests per id, read by update time from ``since`` less the look-back.
 
-    Pull requests are the issue records whose ``pull_request`` field is
-    present; that object is kept as a text map.
+    ``base`` and ``head`` are text maps.
     """
-    recs = S.issue_records(read_table(spark, root, "landed_pages"))
-    prs = recs.where(~J.is_null(J.field(F.col("rec"), "pull_request")))
-    typed = typed_issues(prs).join(
-        prs.select("page_id", "position",
-                   F.transform_values(J.as_entries(J.field(F.col("rec"), "pull_request")),
-                                      lambda _k, v: C.text_value(v)).alias("pull_request")),
-        ["page_id", "position"])
+    rec, raw = F.col("rec"), F.col("raw")
+    owner, repo = S.repository_of(F.col("request"))
+    typed = S.object_elements(read_table(spark, root, "object_pages"), "github", "pull_requests").where(S.has_id(rec)).select(
+        C.long_value(J.field(rec, "id")).alias("id"), C.long_value(J.field(rec, "number")).alias("number"),
+        owner.alias("repository_owner"), repo.alias("repository_name"),
+        *(C.text_value(J.field(rec, c)).alias(c) for c in ["title", "body", "state"]),
+        C.boolean_value(J.field(rec, "draft")).alias("draft"),
+        *(C.timestamp_value(J.field(rec, c)).alias(c) for c in ["created_at", "updated_at", "closed_at", "merged_at"]),
+        C.text_value(J.field(rec, "user", "login")).alias("user_login"),
+        *(C.ordered_text_map(rec, raw, c).alias(c) for c in ["base", "head"]), "fetched_at", "page_id", "position")
     if since is not None:
         bound = F.lit(since).try_cast("timestamp") - F.expr(f"INTERVAL {int(lookback_seconds)} SECONDS")
         typed = typed.where(F.col("updated_at") >= bound)
     state = K.latest_per_key(typed, ["id"], ["updated_at", "fetched_at", "page_id", "position"])
-    return state.select("id", "number", "repository_owner", "repository_name", "title", "state", "updated_at",
-                        "closed_at", "user_login", "pull_request")
+    return write_table(spark, state.drop("fetched_at", "page_id", "position"), "pull_requests")
 
 
 def github_repositories(spark: SparkSession, root: str, owner: str | None = None,
@@ -279,32 +279,41 @@ def github_repositories(spark: SparkSession, root: str, owner: str | None = None
 
 
 def github_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshot of accounts: organizations owning repositories, and users seen on issues.
+    """Snapshot of the caller's organizations and the caller's own user, from the latest fetch of each request.
 
-    User values that are not objects are skipped; each user keeps its latest fetched form.
+    Values that are not objects are skipped.
     """
-    recs = S.issue_records(read_table(spark, root, "landed_pages"))
-    user = J.field(F.col("rec"), "user")
-    users = recs.where(J.is_object(user)).select(
-        C.text_value(J.field(user, "login")).alias("login"), C.long_value(J.field(user, "id")).alias("id"),
-        C.text_value(J.field(user, "node_id")).alias("node_id"),
-        C.boolean_value(J.field(user, "site_admin")).alias("site_admin"), "fetched_at", "page_id", "position")
-    users = K.latest_per_key(users.where(F.col("login").isNotNull()), ["login"],
-                             ["fetched_at", "page_id", "position"])
-    owners = recs.select(S.repository_of(F.col("request"))[0].alias("login")).distinct()
-    orgs = owners.select(F.lit("Organization").alias("account_type"), "login",
-                         F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("string").alias("node_id"),
-                         F.lit(None).cast("boolean").alias("site_admin"))
-    return orgs.unionByName(users.select(F.lit("User").alias("account_type"), "login", "id", "node_id",
-                                         "site_admin"))
+    pages = read_table(spark, root, "object_pages").where(F.try_parse_json("body").isNotNull())
+
+    def latest(table_name: str) -> DataFrame:
+        return K.latest_per_key(S.ok_pages(pages, "github", table_name), ["request"], ["fetched_at", "page_id"])
+
+    orgs = S.object_elements(latest("organizations"), "github", "organizations").select(
+        F.lit("Organization").alias("account_type"), "rec", "fetched_at", "page_id", "position")
+    users = latest("users").select(F.lit("User").alias("account_type"), F.try_parse_json("body").alias("rec"),
+                                   "fetched_at", "page_id", F.lit(0).cast("bigint").alias("position"))
+    rec = F.col("rec")
+    typed = orgs.unionByName(users).where(S.has_id(rec)).select(
+        "account_type", C.long_value(J.field(rec, "id")).alias("id"),
+        *(C.text_value(J.field(rec, c)).alias(c) for c in ["login", "name", "company", "description"]),
+        C.boolean_value(J.field(rec, "site_admin")).alias("site_admin"),
+        C.long_value(J.field(rec, "followers")).alias("followers"), "fetched_at", "page_id", "position")
+    state = K.latest_per_key(typed, ["account_type", "id"], ["fetched_at", "page_id", "position"])
+    return write_table(spark, state.drop("fetched_at", "page_id", "position"), "accounts")
+
+
+def _r(*keys: str) -> str:
+    return f"json_extract(r, '$.{'.'.join(keys)}')"
 
 
 PULL_REQUESTS_SQL = f"""
-SELECT id, number, repository_owner, repository_name, title, state, updated_at, closed_at, user_login,
-       map_from_entries(list_transform(map_entries(CAST(json_extract(r, '$.pull_request') AS MAP(VARCHAR, JSON))),
-           lambda e: struct_pack(key := e.key, value := {jtext("e.value")}))) AS pull_request
-FROM (SELECT t.*, e.r FROM ({_TYPED_ISSUES}) t JOIN ({_ISSUE}) e USING (page_id, position)
-      WHERE is_pull_request)
+SELECT {jlong(_r("id"))} AS id, {jlong(_r("number"))} AS number,
+       regexp_extract(request, '^/repos/([^/]+)/([^/?]+)/pulls', 1) AS repository_owner,
+       regexp_extract(request, '^/repos/([^/]+)/([^/?]+)/pulls', 2) AS repository_name,
+       {", ".join(f"{jtext(_r(c))} AS {c}" for c in ["title", "body", "state"])}, {jbool(_r("draft"))} AS draft,
+       {", ".join(f"{jts(_r(c))} AS {c}" for c in ["created_at", "updated_at", "closed_at", "merged_at"])},
+       {jtext(_r("user", "login"))} AS user_login, {jtextmap(_r("base"))} AS base, {jtextmap(_r("head"))} AS head
+FROM ({page_records("github", "pull_requests", pages="object_pages")})
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
         fetched_at DESC NULLS LAST, page_id DESC, position DESC) = 1
 """

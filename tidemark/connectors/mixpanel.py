@@ -1,4 +1,4 @@
-"""Product-analytics tables from the raw event export.
+"""Product-analytics tables from the raw event export and profile pages.
 
 The export is JSON lines, one row per line with the day slice that returned
 it.  A line is blank if empty or white space, good if it parses as a JSON
@@ -18,7 +18,8 @@ from tidemark.functions import json as J
 from tidemark.functions.times import utc_date
 from tidemark.operators import changes as K
 from tidemark.plans.publish import append_with_report, write_table
-from tidemark.sqlcheck import jtext, jts
+from tidemark.sources import pages as S
+from tidemark.sqlcheck import jtext, jtextmap, jts, page_elements
 from tidemark.tables import read_table
 
 # Standard event properties, never kept among the custom properties.
@@ -31,6 +32,9 @@ STANDARD_PROPERTIES = [
 # Standard properties lifted to their own columns, as (column, property).
 LIFTED_PROPERTIES = [("distinct_id", "distinct_id"), ("os", "$os"), ("browser", "$browser"),
                      ("city", "$city"), ("country_code", "mp_country_code")]
+# Profile properties lifted to text columns named without the "$".
+PROFILE_PROPERTIES = ["$first_name", "$last_name", "$name", "$email", "$phone", "$created", "$city", "$region",
+                      "$country_code", "$timezone", "$browser", "$os"]
 # First day of the export range and the length of one export request, in days.
 EXPORT_START = "2025-03-01"
 SLICE_DAYS = 7
@@ -216,32 +220,38 @@ FROM ({_LINES}) WHERE is_good AND json_extract(j, '$.properties.cart_value') IS
 
 
 def mixpanel_engage_profiles(spark: SparkSession, root: str, since: str | None = None) -> DataFrame:
-    """User profiles built from the export: the latest event of each user gives its properties.
+    """Current user profiles: known properties as columns, the others as a text map.
 
-    ``last_seen`` is the user's latest event time; profiles last seen before
-    ``since`` are left out; events counts distinct insert ids.
+    Profiles last seen before ``since`` are left out; those whose last-seen
+    time is missing or bad are kept.
     """
-    lines = parse_lines(read_table(spark, root, "export_lines")).where("is_good")
-    events = lines.select("line_id", *event_columns(), custom_properties().alias("custom_properties"))
-    events = events.where(F.col("distinct_id").isNotNull())
-    latest = K.latest_per_key(events.drop("insert_id", "event"), ["distinct_id"], ["time", "line_id"])
-    counts = events.groupBy("distinct_id").agg(F.count_distinct("insert_id").alias("events"))
-    profiles = latest.join(counts, "distinct_id").select(
-        "distinct_id", F.col("time").alias("last_seen"), "os", "browser", "city", "country_code",
-        "custom_properties", "events")
+    rec = F.col("rec")
+    profiles = S.object_elements(read_table(spark, root, "object_pages"), "mixpanel", "engage", "results").select(
+        C.text_value(J.field(rec, "$distinct_id")).alias("distinct_id"),
+        C.timestamp_value(J.field(rec, "$properties", "$last_seen")).alias("last_seen"),
+        *(C.text_value(J.field(rec, "$properties", p)).alias(p[1:]) for p in PROFILE_PROPERTIES),
+        F.map_filter(C.ordered_text_map(rec, F.col("raw"), "$properties"),
+                     lambda k, _v: ~k.isin(["$last_seen", *PROFILE_PROPERTIES])).alias("custom_properties"),
+        "fetched_at", "page_id", "position").where(F.col("distinct_id") != "")
     if since is not None:
-        profiles = profiles.where(F.col("last_seen") >= F.lit(since).try_cast("timestamp"))
-    return profiles
+        profiles = profiles.where(F.col("last_seen").isNull() | (F.col("last_seen") >= F.lit(since).try_cast("timestamp")))
+    state = K.latest_per_key(profiles, ["distinct_id"], ["last_seen", "fetched_at", "page_id", "position"])
+    return write_table(spark, state.drop("fetched_at", "page_id", "position"), "profiles")
+
+
+def _profile(name: str) -> str:
+    return f"json_extract(r, '$.\"$properties\".\"{name}\"')"
+
 
+_LIFTED = ", ".join(f"'{p}'" for p in ["$last_seen", *PROFILE_PROPERTIES])
 
 ENGAGE_PROFILES_SQL = f"""
-WITH e AS (SELECT line_id, {jtext(_p("$insert_id"))} AS insert_id, {jts(_p("time"))} AS time,
-                  {jtext(_p("distinct_id"))} AS distinct_id, {jtext(_p("$os"))} AS os,
-                  {jtext(_p("$browser"))} AS browser, {jtext(_p("$city"))} AS city,
-                  {jtext(_p("mp_country_code"))} AS country_code
-           FROM ({_LINES}) WHERE is_good),
-c AS (SELECT distinct_id, count(DISTINCT insert_id) AS events FROM e WHERE distinct_id IS NOT NULL GROUP BY 1)
-SELECT distinct_id, time AS last_seen, os, browser, city, country_code, events
-FROM e JOIN c USING (distinct_id)
-QUALIFY row_number() OVER (PARTITION BY distinct_id ORDER BY time DESC NULLS LAST, line_id DESC) = 1
+SELECT * EXCLUDE (fetched_at, page_id, position) FROM (
+    SELECT {jtext("""json_extract(r, '$."$distinct_id"')""")} AS distinct_id, {jts(_profile("$last_seen"))} AS last_seen,
+           {", ".join(f"{jtext(_profile(p))} AS {p[1:]}" for p in PROFILE_PROPERTIES)},
+           {jtextmap("""json_extract(r, '$."$properties"')""", _LIFTED)} AS custom_properties, fetched_at, page_id, position
+    FROM ({page_elements("mixpanel", "engage", "$.results", "object_pages")}))
+WHERE distinct_id <> ''
+QUALIFY row_number() OVER (PARTITION BY distinct_id ORDER BY last_seen DESC NULLS LAST,
+        fetched_at DESC NULLS LAST, page_id DESC, position DESC) = 1
 """

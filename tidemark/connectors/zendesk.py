@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import coerce as C
+from tidemark.functions import json as J
 from tidemark.functions.times import seconds_between, utc_literal
 from tidemark.operators import changes as K
 from tidemark.operators import reshape as P
 from tidemark.plans.publish import write_table
-from tidemark.sqlcheck import iso_ts, zoned_ts
+from tidemark.sources import pages as S
+from tidemark.sqlcheck import iso_ts, jbool, jlong, jtext, jts, page_records, zoned_ts
 from tidemark.tables import read_table
 
 TICKET_KEYS = ["id"]
@@ -206,33 +208,42 @@ FROM e
 """
 
 
+# Incremental exports besides tickets, each an array under the table's name.
+OTHER_EXPORTS = ["users", "organizations"]
+
+
 def zendesk_other_incremental(spark: SparkSession, root: str, start_time: int = 0) -> DataFrame:
-    """Help-desk users and organizations as seen in the incremental ticket export since ``start_time``.
+    """Current help-desk users and organizations from their incremental exports since ``start_time``.
 
-    A user is a ticket's requester or assignee, an organization a ticket's
-    organization; each is as recent as the latest ticket version naming it.
     ``start_time`` is in epoch seconds, as the export's cursor is.
     """
-    feed = ticket_versions(read_table(spark, root, "ticket_feed"),
-                           ["id", "updated_at", "requester_id", "assignee_id", "organization_id"])
-    refs = feed.select(F.col("id").alias("ticket_id"), "updated_at", F.explode(F.array(
-        F.struct(F.lit("users").alias("table_name"), F.col("requester_id").alias("id")),
-        F.struct(F.lit("users").alias("table_name"), F.col("assignee_id").alias("id")),
-        F.struct(F.lit("organizations").alias("table_name"), F.col("organization_id").alias("id")))).alias("r"))
-    refs = refs.select("ticket_id", "updated_at", "r.table_name", "r.id").where(F.col("id").isNotNull())
-    refs = refs.where(F.col("updated_at") >= F.timestamp_seconds(F.lit(int(start_time))))
-    return refs.groupBy("table_name", "id").agg(F.max("updated_at").alias("updated_at"),
-                                                F.count_distinct("ticket_id").alias("tickets"))
-
-
-OTHER_INCREMENTAL_SQL = f"""
-WITH v AS (SELECT id AS ticket_id, {_TS} AS updated_at, requester_id, assignee_id, organization_id FROM ticket_feed),
-r AS (SELECT ticket_id, updated_at, 'users' AS table_name, requester_id AS id FROM v
-      UNION ALL SELECT ticket_id, updated_at, 'users', assignee_id FROM v
-      UNION ALL SELECT ticket_id, updated_at, 'organizations', organization_id FROM v)
-SELECT table_name, id, max(updated_at) AS updated_at, count(DISTINCT ticket_id) AS tickets
-FROM r WHERE id IS NOT NULL AND updated_at >= TIMESTAMPTZ '1970-01-01 00:00:00+00' GROUP BY ALL
-"""
+    pages, rec = read_table(spark, root, "object_pages"), F.col("rec")
+    found = [S.object_elements(pages, "zendesk", name, name).withColumn("table_name", F.lit(name)) for name in OTHER_EXPORTS]
+    typed = found[0].unionByName(found[1]).where(S.has_id(rec)).select(
+        "table_name", C.long_value(J.field(rec, "id")).alias("id"),
+        *(C.text_value(J.field(rec, c)).alias(c) for c in ["name", "email", "role", "external_id"]),
+        *(C.boolean_value(J.field(rec, c)).alias(c) for c in ["active", "suspended"]),
+        F.transform(J.as_elements(J.field(rec, "tags")), C.text_value).alias("tags"),
+        *(C.timestamp_value(J.field(rec, c)).alias(c) for c in ["created_at", "updated_at"]), "fetched_at", "page_id", "position")
+    typed = typed.where(F.col("updated_at").isNull() | (F.col("updated_at") >= F.timestamp_seconds(F.lit(int(start_time)))))
+    state = K.latest_per_key(typed, ["table_name", "id"], ["updated_at", "fetched_at", "page_id", "position"])
+    return write_table(spark, state.drop("fetched_at", "page_id", "position"), "users_and_organizations")
+
+
+def _r(key: str) -> str:
+    return f"json_extract(r, '$.{key}')"
+
+
+OTHER_INCREMENTAL_SQL = " UNION ALL ".join(f"""
+(SELECT '{name}' AS table_name, {jlong(_r("id"))} AS id,
+        {", ".join(f"{jtext(_r(c))} AS {c}" for c in ["name", "email", "role", "external_id"])},
+        {", ".join(f"{jbool(_r(c))} AS {c}" for c in ["active", "suspended"])},
+        CASE WHEN json_type({_r("tags")}) = 'ARRAY' THEN
+             list_transform(CAST({_r("tags")} AS JSON[]), lambda e: {jtext("e")}) END AS tags,
+        {", ".join(f"{jts(_r(c))} AS {c}" for c in ["created_at", "updated_at"])}
+ FROM ({page_records("zendesk", name, f"$.{name}", "object_pages")})
+ QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
+         fetched_at DESC NULLS LAST, page_id DESC, position DESC) = 1)""" for name in OTHER_EXPORTS)
 
 
 # Statuses in which a ticket counts as done; leaving them for an active status is a reopen.

@@ -147,6 +147,13 @@ def ordered_text(record: Column, record_text: Column, key: str) -> Column:
     return json_text(J.field(record, key), F.get_json_object(record_text, J.path(key)))
 
 
+def ordered_text_map(record: Column, record_text: Column, key: str) -> Column:
+    """An object field of a JSON record as map<string,string> (see ``json_text``)."""
+    entries = J.as_entries(J.field(record, key))
+    raw = F.from_json(record_text, f"`{key}` map<string,string>")[key]
+    return F.when(entries.isNotNull(), F.transform_values(raw, lambda k, s: json_text(F.try_element_at(entries, k), s)))
+
+
 def long_value(v: Column) -> Column:
     k = J.kind(v)
     return (F.when(k == "number", F.try_variant_get(v, "$", "bigint"))

@@ -16,8 +16,8 @@ from tidemark.functions import json as J
 
 # Paging header part that points at the next page: <url>; rel="next".
 NEXT_LINK = r'<([^>]*)>\s*;\s*rel="next"'
-# Repository path of an issues request: /repos/OWNER/REPO/issues.
-ISSUES_PATH = r"^/repos/([^/]+)/([^/?]+)/issues"
+# Path of a repository's requests: /repos/OWNER/REPO/issues, /repos/OWNER/REPO/pulls.
+REPOSITORY_PATH = r"^/repos/([^/]+)/([^/?]+)/(?:issues|pulls)"
 
 
 def ok_pages(pages: DataFrame, source: str, table_name: str) -> DataFrame:
@@ -57,6 +57,18 @@ def charge_elements(pages: DataFrame, with_text: bool = False) -> DataFrame:
                     F.col("_e.rec").alias("rec"), F.col("_e.raw").alias("raw")))
 
 
+def object_elements(pages: DataFrame, source: str, table_name: str, key: str | None = None) -> DataFrame:
+    """Every element of the body array, or of the array under ``key``, with ``raw``, its JSON text in the given key order.
+
+    Bodies that were cut off hold no elements.
+    """
+    body = F.try_parse_json("body")
+    rec = J.as_elements(J.field(body, key) if key else body)
+    raw = F.from_json("body", f"`{key}` array<string>")[key] if key else F.from_json("body", "array<string>")
+    found = _explode(ok_pages(pages, source, table_name), F.arrays_zip(rec.alias("rec"), raw.alias("raw")), [])
+    return found.select("page_id", "fetched_at", "request", "position", "rec.rec", "rec.raw")
+
+
 def has_id(rec: Column) -> Column:
     """An object with a non-empty id."""
     id_text = C.text_value(J.field(rec, "id"))
@@ -74,8 +86,8 @@ def charge_records(pages: DataFrame, with_text: bool = False) -> DataFrame:
 
 
 def repository_of(request: Column) -> tuple[Column, Column]:
-    """Owner and repository name from an issues request path."""
-    return F.regexp_extract(request, ISSUES_PATH, 1), F.regexp_extract(request, ISSUES_PATH, 2)
+    """Owner and repository name from the path of an issues or pull-request listing."""
+    return F.regexp_extract(request, REPOSITORY_PATH, 1), F.regexp_extract(request, REPOSITORY_PATH, 2)
 
 
 def next_link(link_header: Column) -> Column:

@@ -94,20 +94,28 @@ def jbinary(x: str) -> str:
             f"THEN unhex(array_to_string(list_transform({ints}, lambda v: lpad(to_hex(v), 2, '0')), '')) END")
 
 
-def page_elements(source: str, table: str, data_path: str = "$") -> str:
+def page_elements(source: str, table: str, data_path: str = "$", pages: str = "landed_pages") -> str:
     """One row per element of the record array of successful pages, with its position."""
     return f"""
 SELECT page_id, fetched_at, request, position, json_extract(b, '{data_path}[' || position || ']') AS r
 FROM (SELECT page_id, fetched_at, request, b,
              unnest(range(CAST(coalesce(json_array_length(json_extract(b, '{data_path}')), 0) AS BIGINT))) AS position
-      FROM (SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS b FROM landed_pages
+      FROM (SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS b FROM {pages}
             WHERE source = '{source}' AND table_name = '{table}' AND status_code = 200)
       WHERE json_type(json_extract(b, '{data_path}')) = 'ARRAY')
 """
 
 
-def page_records(source: str, table: str, data_path: str = "$") -> str:
+def page_records(source: str, table: str, data_path: str = "$", pages: str = "landed_pages") -> str:
     """Elements that are objects with a non-empty id."""
     id_text = jtext("json_extract(r, '$.id')")
-    return (f"SELECT * FROM ({page_elements(source, table, data_path)}) "
+    return (f"SELECT * FROM ({page_elements(source, table, data_path, pages)}) "
             f"WHERE json_type(r) = 'OBJECT' AND {id_text} <> ''")
+
+
+def jtextmap(x: str, skip: str = "") -> str:
+    """A JSON object as a text map, without the quoted keys of ``skip``."""
+    entries = f"map_entries(CAST({x} AS MAP(VARCHAR, JSON)))"
+    kept = f"list_filter({entries}, lambda e: e.key NOT IN ({skip}))" if skip else entries
+    return (f"CASE WHEN json_type({x}) = 'OBJECT' THEN map_from_entries(list_transform({kept}, "
+            f"lambda e: struct_pack(key := e.key, value := {jtext('e.value')}))) END")
