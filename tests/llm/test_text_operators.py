@@ -217,6 +217,20 @@ def test_language_of_texts_not_learnt_from(spark):
     assert language.identify_language(table(spark, rows), ()).where("lang_pred != 'und'").count() == 0
 
 
+def test_language_below_a_shared_header(spark):
+    sources = {"ab": "ka lo mi ne tu".split(), "cd": "ör zü spa tri ke".split()}
+    rng = random.Random(5)
+
+    def text(code, n=40):
+        return " ".join("".join(rng.choices(sources[code], k=3)) for _ in range(n))
+
+    header = text("cd", 60)
+    train = spark.createDataFrame([(f"{header} {text('ab', 600)}", "ab") for _ in range(30)] + [(text("cd", 600), "cd") for _ in range(30)],
+                                  "text string, lang string")
+    found = language.identify_language(table(spark, [(i, text("ab" if i % 2 else "cd")) for i in range(20)]), language.language_samples(train))
+    assert all(r.lang_pred == ("ab" if r.doc_id % 2 else "cd") for r in found.collect())
+
+
 def test_quality_of_documents_held_out(spark):
     rng = random.Random(6)
     # Made-up documents: bad ones have one passage of symbols among clean ones.

@@ -125,11 +125,15 @@ def worker_parser(samples: tuple[tuple[str, str], ...]) -> Parser:
 
 
 def language_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE_CHARS) -> tuple[tuple[str, str], ...]:
-    """For each language a text from the beginnings of up to ``documents`` documents, picked by a hash of their text."""
+    """For each language a text from parts of up to ``documents`` documents, picked by a hash of their text.
+
+    The hash also picks where in the document its part begins, so that a header many documents share is not all that is learnt.
+    """
     text = F.col("text")
+    start = F.pmod(F.xxhash64(text, F.lit("start")), F.greatest(F.char_length(text) - chars + 1, F.lit(1))).cast("int") + 1
     picked = (docs.where("lang is not null and text is not null")
               .groupBy("lang", F.pmod(F.xxhash64("text"), F.lit(documents)).alias("part"))
-              .agg(F.min(F.struct(F.hash("text").alias("order"), F.substring(text, 1, chars).alias("text"))).alias("x")))
+              .agg(F.min(F.struct(F.hash("text").alias("order"), F.substring(text, start, F.lit(chars)).alias("text"))).alias("x")))
     found: dict[str, list[str]] = {}
     for row in picked.select("lang", "x.text").orderBy("lang", "part").collect():
         found.setdefault(row["lang"], []).append(row["text"])
