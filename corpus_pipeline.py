@@ -26,16 +26,19 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    classes = duplicates.near_duplicates(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near-duplicates, that with the smallest id."""
+    # Ids may repeat or be missing, so rows have keys of their own, stored for every later read to see the same ones.
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    classes = duplicates.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = keyed.select("row_key", "doc_id").join(classes, "row_key").groupBy("class_id").agg(F.min_by("row_key", order).alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without ten words in a row from a benchmark item."""
     marked = decontaminate.benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"))
-    found = stored(marked.select("doc_id", (F.size("hits") > 0).alias("hit")), "contamination").where("hit")
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return stored(marked.select(*docs.columns, (F.size("hits") > 0).alias("hit")), "contamination").where("not hit").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

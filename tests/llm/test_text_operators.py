@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import bpe, chat, decontaminate, duplicates, fingerprints, language, likelihood, lines, quality, wordpieces
 from tidemark.llm.store import vocabulary_file
 
@@ -201,6 +202,17 @@ def test_later_passages_inside_lines_go(spark):
         (4, f"{endless}\nx", 0), (5, "y\nz", 1), (6, "Yes. No. Well.", 0), (7, "Yes. No. Well.", 0), (8, rows[-1][1], 0)]
 
 
+def test_stages_drop_rows_and_not_ids(spark, tmp_path):
+    rng = random.Random(8)
+    twice, other, leak = (invented(rng, 60) for _ in range(3))
+    rows = [(1, twice), (1, twice), (2, other), (2, twice), (None, leak), (3, leak), (3, other)]
+    kept = corpus_pipeline.keep_one_of_each(spark, table(spark, rows), str(tmp_path))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, twice), (2, other), (3, leak)]
+    spark.createDataFrame([("b", leak)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_contaminated(spark, table(spark, rows), str(tmp_path))
+    assert sorted((r.doc_id, r.text) for r in clean.collect()) == sorted(r for r in rows if r[1] != leak)
+
+
 def test_language_of_texts_not_learnt_from(spark):
     sources = {"ab": "ka lo mi ne tu".split(), "cd": "ör zü spa tri ke".split()}
     rng = random.Random(4)
