@@ -173,19 +173,23 @@ def worker_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def _with_column(docs: DataFrame, name: str, kind: T.DataType, source: str, slices: Callable, start: Callable) -> DataFrame:
-    """Add a column computed from another one, some rows at a time; an existing one of that name is replaced.
+#: Bytes of text handled at a time; the memory of a task grows with it.
+SLICE_BYTES = 256 << 10
 
-    ``start`` makes the function of the column, once per task.
+
+def _with_columns(docs: DataFrame, added: dict[str, T.DataType], source: str, slices: Callable, start: Callable) -> DataFrame:
+    """Add columns computed from another one, some rows at a time; existing ones of these names are replaced.
+
+    ``start`` makes the function from the column to the new ones, once per task.
     """
-    kept = [c for c in docs.columns if c != name]
-    schema = T.StructType([*(docs.schema[c] for c in kept), T.StructField(name, kind)])
+    kept = [c for c in docs.columns if c not in added]
+    schema = T.StructType([*(docs.schema[c] for c in kept), *(T.StructField(name, kind) for name, kind in added.items())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = start()
         for batch in batches:
             for part in slices(batch, source):
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), make(part.column(source))], [*kept, name])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *make(part.column(source))], [*kept, *added])
 
     return docs.mapInArrow(run, schema)
 
@@ -194,6 +198,10 @@ def _row_slices(batch: pa.RecordBatch, _: str, rows: int = 500) -> Iterator[pa.R
     return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
+def _small_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    return text_slices(batch, column, SLICE_BYTES)
+
+
 def encode(docs: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the token ids of each whole text.
 
@@ -202,22 +210,37 @@ def encode(docs: DataFrame, vocabulary_path: str, text: str = "text", ids: str =
     """
     def start() -> Callable:
         encoder = Encoder(worker_vocabulary(vocabulary_path))
-        return lambda column: encoder(column.to_pylist())
+        return lambda column: [encoder(column.to_pylist())]
 
-    return _with_column(docs, ids, T.ArrayType(T.IntegerType()), text, text_slices, start)
+    return _with_columns(docs, {ids: T.ArrayType(T.IntegerType())}, text, _small_slices, start)
 
 
 def decode(docs: DataFrame, vocabulary_path: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Add the text that each list of token ids stands for; null lists give empty text."""
-    return _with_column(docs, text, T.StringType(), ids, _row_slices,
-                        lambda: lambda column: decode_ids(column, worker_vocabulary(vocabulary_path)))
+    return _with_columns(docs, {text: T.StringType()}, ids, _row_slices,
+                         lambda: lambda column: [decode_ids(column, worker_vocabulary(vocabulary_path))])
+
+
+def round_trip(docs: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+    """Add what ``encode`` and ``decode`` add, in one pass over the texts."""
+    def start() -> Callable:
+        vocabulary = worker_vocabulary(vocabulary_path)
+        encoder = Encoder(vocabulary)
+
+        def both(column: pa.Array) -> list[pa.Array]:
+            found = encoder(column.to_pylist())
+            return [found, decode_ids(found, vocabulary)]
+
+        return both
+
+    return _with_columns(docs, {ids: T.ArrayType(T.IntegerType()), decoded: T.StringType()}, text, _small_slices, start)
 
 
 def token_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; per document the token count and SHA-256 digests of ids and decoded text."""
     vocabulary_path = vocabulary_file("byte_bpe_50k.json", tokenizer_dir)
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    coded = decode(encode(docs, vocabulary_path).drop("text"), vocabulary_path)
+    coded = round_trip(docs, vocabulary_path)
     return coded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -28,6 +28,8 @@ from tidemark.llm.store import stored
 from tidemark.tables import read_table
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
+#: Bytes of text handled at a time; the memory of a task grows with it.
+SLICE_BYTES = 256 << 10
 #: At similarity 0.8 a pair misses all bands once in 30,000 times; at 0.5 it meets in one 7 times in 10.
 BANDS, ROWS = 20, 4
 #: Most texts whose ids are sent to every executor to pick candidates while reading; more are joined by a shuffle.
@@ -83,7 +85,7 @@ def sign(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=SLICE_BYTES):
                 n = part.num_rows
                 units, text = weighted_shingles(part.column("text"))
                 rows = dart_signatures(units, text, n, BANDS * ROWS).reshape(n, BANDS, ROWS)
@@ -111,7 +113,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=SLICE_BYTES):
                 units, text = weighted_shingles(part.column("text"))
                 edges = np.r_[0, np.cumsum(np.bincount(text, minlength=part.num_rows))]
                 sets = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(units.view(np.int64)))

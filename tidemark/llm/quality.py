@@ -19,6 +19,8 @@ from tidemark.llm.arrays import WORD_BYTES, mix, span_hashes, spans, text_bytes,
 from tidemark.tables import read_table
 
 PASSAGE_BYTES = 600
+#: Bytes of text handled at a time; the memory of a task grows with it.
+SLICE_BYTES = 256 << 10
 #: Labelled documents to learn from, at most.
 SAMPLE = 5_000
 #: Kinds of bytes whose shares describe a passage; the last is everything beyond ASCII, bytes named nowhere are the first.
@@ -117,7 +119,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Att
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=SLICE_BYTES):
                 x, counts = passages(part.column("text"))
                 cut = np.split(x, np.cumsum(counts)[:-1])
                 yield pa.RecordBatch.from_arrays([pa.array([c.tobytes() for c in cut]), part.column("quality").cast(pa.int32())],
@@ -145,7 +147,7 @@ def score_quality(docs: DataFrame, model: AttentionModel | None, text: str = "te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, text):
+            for part in text_slices(batch, text, SLICE_BYTES):
                 y = model.forward(*passages(part.column(text)))["y"] if model else np.full(part.num_rows, 0.5)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(y, pa.float64())], [*kept, name])
 
