@@ -1,10 +1,11 @@
 """Keyed Parquet state and streaming jobs on small rows built here."""
 
 import datetime as dt
+import os
 
 from tidemark.operators import changes as K
 from tidemark.streaming import jobs
-from tidemark.streaming.state import KeyedTable
+from tidemark.streaming.state import HistoryTable, KeyedTable
 
 T0 = dt.datetime(2025, 3, 1)
 
@@ -14,7 +15,7 @@ def at(minutes):
 
 
 def table(path):
-    return KeyedTable(path, ["k"], ["seq", K.DELETE_FLAG, "fetched"], deleted=K.DELETE_FLAG, buckets=4)
+    return KeyedTable(path, ["k"], ["seq", K.DELETE_FLAG, "fetched"], deleted=K.DELETE_FLAG)
 
 
 def batch(spark, rows):
@@ -38,6 +39,25 @@ def test_tombstones_survive_batches_and_replays(spark, tmp_path):
     assert state(spark, t) == {(1, "revived"), (2, "b")}
 
 
+def test_batch_stopped_half_way_is_written_again(spark, tmp_path):
+    t = table(str(tmp_path / "t"))
+    t.merge(batch(spark, [(1, at(1), "a", 1, False), (2, at(1), "a", 1, False)]), 0)
+    second = batch(spark, [(1, at(5), None, 2, True), (3, at(5), "c", 2, False)])
+    second.write.parquet(f"{t.log.path}/1")
+    os.remove(f"{t.log.path}/1/_SUCCESS")  # as if the writer had been lost before the end
+    assert state(spark, t) == {(1, "a"), (2, "a")}
+    t.merge(second, 1)
+    assert state(spark, t) == {(2, "a"), (3, "c")}
+
+
+def test_history_after_a_delete_of_everything(spark, tmp_path):
+    t = HistoryTable(str(tmp_path / "h"), ["k"], "seq", ["fetched"])
+    t.merge(batch(spark, [(1, at(1), "a", 1, False)]), 0)
+    for _ in range(2):
+        t.merge(batch(spark, [(1, at(5), None, 2, True)]), 1)
+        assert [(r.v, r.valid_from, r.valid_to, r.is_current) for r in t.current(spark).collect()] == [("a", at(1), at(5), False)]
+
+
 def test_equal_sequence_delete_wins(spark, tmp_path):
     t = table(str(tmp_path / "t"))
     t.merge(batch(spark, [(1, at(1), "a", 1, False), (1, at(1), None, 0, True)]), 0)

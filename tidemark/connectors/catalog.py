@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.connectors import cloudwatch, github, hubspot, mixpanel, stripe, zendesk
-from tidemark.plans.ingest import Destinations, Feed, Reader, land, land_catalog, plan_rows, resolve_plan
+from tidemark.operators import changes as K
+from tidemark.plans.ingest import Destinations, Feed, Reader, land, land_catalog, landed_table, plan_rows, resolve_plan
 from tidemark.session import fresh_folder
 from tidemark.sources import pages as S
 from tidemark.tables import read_table
@@ -93,16 +94,17 @@ def full_refresh_tickets(spark: SparkSession, root: str, destinations: str | Non
     """Rebuilds the ticket tables from the whole feed in a new generation of the catalogued destination.
 
     The new generation starts with no offsets, so nothing an earlier run left
-    (rows or stored offsets) survives in what readers see.  Beside the table in
-    its catalogued mode it holds the current state, which is returned.
+    (rows or stored offsets) survives in what readers see.  Returns the current
+    state, derived from the changes that landed.
     """
     dest = Destinations(destinations or fresh_folder(spark, "destinations"))
     catalog = read_table(spark, root, "connector_tables").where("table_id = 'zendesk.tickets'")
     for plan in plan_rows(resolve_plan(catalog)):
         dest.new_generation(spark, plan.folder)
-        path = land(spark, plan, root, _tickets(root), dest)
-    zendesk.current_tickets(read_table(spark, root, "ticket_feed")).write.parquet(f"{path}/current")
-    return spark.read.parquet(f"{path}/current").select("id", "updated_at", "status", "generated_timestamp")
+        landed = landed_table(plan, _tickets(root), land(spark, plan, root, _tickets(root), dest))
+    changes = landed.log.read(spark).select("id", "updated_at", "status", "generated_timestamp", "fetched_at", "priority", "assignee_id")
+    state = K.latest_per_key(changes, ["id"], ["updated_at", *zendesk.TICKET_TIEBREAK])
+    return state.select("id", "updated_at", "status", "generated_timestamp")
 
 
 INGEST_PLAN_SQL = """

@@ -86,14 +86,15 @@ def metric_datapoints(spark: SparkSession, root: str) -> DataFrame:
                                        "timestamp", "value", "dimensions")
 
 
-def cloudwatch_metrics_ingest(spark: SparkSession, root: str) -> DataFrame:
+def cloudwatch_metrics_ingest(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
     """Metric points landed once each despite the overlap every hourly read re-fetches.
 
-    Points are merged into a table keyed by series and timestamp, so points
+    Points are merged into the table at ``destination``, keyed by series and timestamp, so points
     already landed by an earlier read are replaced, never repeated.
     """
     pts = datapoints(*_inputs(spark, root)).select(*SERIES, "timestamp", "value", "fetched_at", "result_id")
-    landed = write_keyed(spark, pts, "metrics", [*SERIES, "timestamp"], ["fetched_at", "result_id"])
+    landed = write_keyed(spark, pts, "metrics", [*SERIES, "timestamp"], ["fetched_at", "result_id"],
+                         destination=destination)
     return with_dimensions(landed).select("namespace", "metric_name", "statistic", "region", "dimensions",
                                           "timestamp", "value")
 

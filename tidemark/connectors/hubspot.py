@@ -57,13 +57,13 @@ def current_records(upserts: DataFrame, deletes: DataFrame) -> DataFrame:
                            deletes=deletes, delete_seq="archived_at")
 
 
-def crm_current_state(spark: SparkSession, root: str) -> DataFrame:
-    """Current CRM records after applying the change feed and the archive (delete) feed."""
+def crm_current_state(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
+    """Current CRM records after applying the change feed and the archive (delete) feed to what ``destination`` holds."""
     upserts = changes(spark, root, ["object_type", "id", "created_at", "updated_at", "properties", "fetched_at"])
     feed = K.unify_changes(upserts, archives(spark, root), KEYS, "updated_at", "archived_at")
     # Landed as a keyed table that stores tombstones, so later runs cannot revive deleted keys.
     state = write_keyed(spark, feed, "crm_records", KEYS, ["updated_at", K.DELETE_FLAG, "fetched_at"],
-                        deleted=K.DELETE_FLAG)
+                        deleted=K.DELETE_FLAG, destination=destination)
     return state.select("object_type", "id", "created_at", "updated_at", "properties")
 
 

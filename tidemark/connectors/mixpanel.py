@@ -20,7 +20,7 @@ from tidemark.operators import changes as K
 from tidemark.plans.publish import append_with_report, write_table
 from tidemark.sources import pages as S
 from tidemark.sqlcheck import jtext, jtextmap, jts, page_elements
-from tidemark.tables import read_table
+from tidemark.tables import read_table, stream_table
 
 # Standard event properties, never kept among the custom properties.
 STANDARD_PROPERTIES = [
@@ -91,19 +91,20 @@ def export_parse_stats(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(missing).alias("missing_insert_id"))
 
 
-def events_append_log(spark: SparkSession, root: str) -> DataFrame:
+def events_append_log(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
     """Every good exported line appended to the events table as a typed row, no deduplication.
 
+    With the ``destination`` of an earlier call only newly exported files are read and appended.
     Blank and corrupt lines are skipped and counted; the counts go to the
     table's load report.
     """
-    lines = parse_lines(read_table(spark, root, "export_lines"))
+    lines = parse_lines(stream_table(spark, root, "export_lines"))
     rows = lines.select("line_id", *event_columns(), custom_properties().alias("custom_properties"),
                         F.col("is_good").alias("_keep"), F.col("is_blank").alias("_blank"),
                         F.col("is_corrupt").alias("_corrupt"))
-    return append_with_report(spark, rows, "events", {
+    return append_with_report(rows, "events", {
         "lines": F.count(F.lit(1)), "blank_lines": F.count_if("_blank"),
-        "corrupt_lines": F.count_if("_corrupt"), "good_lines": F.count_if("_keep")})
+        "corrupt_lines": F.count_if("_corrupt"), "good_lines": F.count_if("_keep")}, destination)
 
 
 def events_current(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tidemark.functions import json as J
 from tidemark.functions.times import seconds_between, utc_literal
 from tidemark.operators import changes as K
 from tidemark.operators import reshape as P
-from tidemark.plans.publish import write_table
+from tidemark.plans.publish import write_keyed, write_table
 from tidemark.sources import pages as S
 from tidemark.sqlcheck import iso_ts, jbool, jlong, jtext, jts, page_records, zoned_ts
 from tidemark.tables import read_table
@@ -92,13 +92,14 @@ def normalize_cursors(spark: SparkSession, root: str) -> DataFrame:
     return feed.select("id", "updated_at", seconds.alias("cursor_seconds"), iso.alias("cursor_iso"))
 
 
-def ticket_comments(spark: SparkSession, root: str) -> DataFrame:
-    """Ticket comments taken from the ``Comment`` children of audit events.
+def ticket_comments(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
+    """Ticket comments taken from the ``Comment`` children of audit events, merged into the table at ``destination``.
 
     Child fields override the event's where the child's value is not NULL.
     Exact repeats of an event count once.
     """
-    return write_table(spark, comments_of(read_table(spark, root, "ticket_events")), "ticket_comments")
+    return write_keyed(spark, comments_of(read_table(spark, root, "ticket_events")), "ticket_comments", ["event_id", "id"],
+                       ["updated_at", "created_at"], destination=destination)
 
 
 def comments_of(events: DataFrame) -> DataFrame:

@@ -173,6 +173,20 @@ def dedupe_listing(listings: DataFrame, version: str, keys: Sequence[str],
     return checked.select(version, *keys, "_r.*")
 
 
+def consistent_listings(listings: DataFrame, version: str, keys: Sequence[str],
+                        tracked: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The listings that can be applied, and those refused whole because they hold a key with different tracked values.
+
+    The second table has the ``version`` of each refused listing and one such
+    key, as JSON; it is as small as the number of listings.
+    """
+    digest = F.sha2(F.to_json(F.struct(*_cols(tracked))), 256)
+    values = listings.select(version, *keys, digest.alias("_values")).groupBy(version, *keys).agg(
+        F.min("_values").alias("_low"), F.max("_values").alias("_high"))
+    refused = values.where("_low != _high").groupBy(version).agg(F.min(F.to_json(F.struct(*_cols(keys)))).alias("contradiction"))
+    return listings.join(F.broadcast(refused), version, "left_anti"), refused
+
+
 def listing_order(listings: DataFrame, version: str) -> DataFrame:
     """Each listing version with the previous one (NULL for the first).
 

@@ -14,11 +14,13 @@ sequence, SCD type and destination.  Resolution rules:
 The SCD type, keys and sequence are landing options: they are never passed to
 the source reader.  Each table is followed by a file stream whose
 checkpoint keeps one offset per feed, so a rerun reads exactly what has arrived
-since, however old its rows are.  Type 1 merges into a
-keyed table, type 2 into a change log whose history is recomputed; both can
-take a batch twice.  Appended tables are written by Spark's file sink, which
-commits each batch once.  Snapshot tables are computed anew from all listings;
-a log names the latest finished run.
+since, however old its rows are.  Changes go to a log from which current state
+(type 1) and history (type 2) are derived when read; it can take a batch twice.
+A file that was written again since it landed is merged again as a whole.
+Appended tables are written by Spark's file sink, which commits each batch
+once; there a file that changed is an error, as its old rows can't be told from
+its new ones.  Snapshot tables are computed anew from all listings; a log names
+the latest finished run.  A listing that contradicts itself is left out and reported.
 
 Destinations are never deleted.  A full refresh writes a new generation of
 the table and starts new offsets; readers follow the latest generation in the
@@ -37,7 +39,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.operators import changes as K
 from tidemark.streaming.state import HistoryTable, KeyedTable
-from tidemark.tables import path_exists, read_table, stream_table
+from tidemark.tables import path_exists, read_table, stream_table, table_files
 
 MODES = ["cdc", "cdc_with_deletes", "snapshot", "append"]
 DEFAULT_SCD = "SCD_TYPE_1"
@@ -150,33 +152,59 @@ def land(spark: SparkSession, plan: TablePlan, root: str, feed: Feed, dest: Dest
     if plan.mode == "snapshot":
         compute = K.snapshot_history if plan.scd_type == "SCD_TYPE_2" else K.snapshot_current
         run = uuid.uuid4().hex
-        compute(feed.changes(read_table(spark, root, feed.table)), feed.version, plan.keys, feed.tracked) \
-            .write.parquet(f"{base}/runs/{run}")
+        listings, refused = K.consistent_listings(feed.changes(read_table(spark, root, feed.table)), feed.version, plan.keys, feed.tracked)
+        refused.write.parquet(f"{base}/refused/{run}")
+        compute(listings, feed.version, plan.keys, feed.tracked).write.parquet(f"{base}/runs/{run}")
         dest.record_run(spark, plan.folder, run)
         return base
-    arrived = stream_table(spark, root, feed.table)
+    arrived, files = stream_table(spark, root, feed.table), f"{base}/_offsets/files"
+    changed = changed_files(spark, root, feed.table, files)
     if plan.mode == "append":
+        if changed:
+            raise ValueError(f"{plan.table_id}: files that had landed were written again: {changed}")
         _drain(feed.changes(arrived).writeStream.format("parquet").option("path", f"{base}/data"), f"{base}/_offsets/changes")
+        table_files(spark, root, feed.table).write.mode("append").parquet(files)
         return base
-    no_changes = feed.changes(read_table(spark, root, feed.table).limit(0))
-    if plan.scd_type == "SCD_TYPE_2":
-        payload = [c for c in no_changes.columns if c not in (*plan.keys, seq, *feed.tiebreak)]
-        table = HistoryTable(base, plan.keys, seq, feed.tiebreak, payload)
-    else:
-        table = KeyedTable(base, plan.keys, [seq, K.DELETE_FLAG, *feed.tiebreak], deleted=K.DELETE_FLAG)
-
+    table = landed_table(plan, feed, base)
+    if changed:
+        again = K.unify_changes(feed.changes(spark.read.parquet(*changed)), None, plan.keys, seq)
+        table.merge(again, f"changed-{uuid.uuid4().hex}")
     if plan.mode == "cdc_with_deletes" and feed.deletes:
+        deleted = changed_files(spark, root, feed.delete_table, f"{files}-deletes")
+        if deleted:
+            none = feed.changes(read_table(spark, root, feed.table).limit(0))
+            again = K.unify_changes(none, feed.deletes(spark.read.parquet(*deleted)), plan.keys, seq)
+            table.merge(again, f"changed-{uuid.uuid4().hex}")
         # One stream over both feeds: its checkpoint keeps an offset for each, and a batch is merged once.
         gone = feed.deletes(stream_table(spark, root, feed.delete_table))
-        merging = K.unify_changes(feed.changes(arrived), gone, plan.keys, seq).writeStream.foreachBatch(
-            lambda rows, epoch: table.merge(rows, epoch))
+        merging = K.unify_changes(feed.changes(arrived), gone, plan.keys, seq).writeStream.foreachBatch(table.batch_writer())
     else:
         merging = arrived.writeStream.foreachBatch(
             lambda rows, epoch: table.merge(K.unify_changes(feed.changes(rows), None, plan.keys, seq), epoch))
     _drain(merging, f"{base}/_offsets/changes")
+    table_files(spark, root, feed.table).write.mode("append").parquet(files)
+    if plan.mode == "cdc_with_deletes" and feed.deletes:
+        table_files(spark, root, feed.delete_table).write.mode("append").parquet(f"{files}-deletes")
     return base
 
 
+def landed_table(plan: TablePlan, feed: Feed, base: str) -> KeyedTable | HistoryTable:
+    """The table that a change feed lands in; its ``current`` gives the state or the history."""
+    seq = feed.sequence_columns.get(plan.sequence or "", plan.sequence)
+    if plan.scd_type == "SCD_TYPE_2":
+        return HistoryTable(base, plan.keys, seq, feed.tiebreak)
+    return KeyedTable(base, plan.keys, [seq, K.DELETE_FLAG, *feed.tiebreak], deleted=K.DELETE_FLAG)
+
+
+def changed_files(spark: SparkSession, root: str, table: str, landed: str) -> list[str]:
+    """Files of a table that were written again after they had landed; a file stream tells files by path alone."""
+    if not path_exists(spark, landed):
+        return []
+    before = spark.read.parquet(landed).groupBy("path").agg(F.max("written").alias("landed"))
+    now = table_files(spark, root, table).join(before, "path")
+    return [row["path"] for row in now.where("written > landed").select("path").toLocalIterator()]
+
+
 def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Runs a stream over everything that has arrived, then stops; raises what made it fail."""
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

@@ -4,23 +4,22 @@ Every job takes a streaming DataFrame of raw rows (for instance
 ``spark.readStream.schema(s).parquet(landing_folder)``), a target folder and
 a checkpoint folder, and returns the started query.  Offsets live in the
 checkpoint, so a stopped job resumes where it stopped; a batch that failed is
-replayed, and the keyed merges make a replay harmless.  No watermark is
+replayed, and a replay changes nothing.  No watermark is
 used: late rows are never dropped, because the keyed tables order changes by
 their own sequence, not by arrival.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.connectors import cloudwatch, github, mixpanel, zendesk
 from tidemark.functions import coerce as C
-from tidemark.functions.times import floor_to_period
 from tidemark.operators import changes as K
 from tidemark.sources import pages as S
-from tidemark.streaming.state import BUCKET, HistoryTable, KeyedTable
+from tidemark.streaming.state import HistoryTable, KeyedTable
 
 
 def _start(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -144,41 +143,17 @@ def land_metric_stream(results: DataFrame, queries: DataFrame, target: str, chec
 ROLLUP_SERIES = ["namespace", "metric_name", "region", "dim_entries"]
 
 
-def rollup_metric_stream(results: DataFrame, queries: DataFrame, points_target: str, rollup_target: str,
-                         checkpoint: str, period: int = cloudwatch.DEFAULT_PERIOD, **kw) -> StreamingQuery:
-    """Keeps period rollups current while results stream in, late points included.
-
-    Points are bucketed by series and period, so the rollups of the buckets a
-    batch touched are recomputed from complete periods and replaced.
-    """
-    period = cloudwatch.rollup_period(period)
-    pts = _points(results, queries).withColumn("period_start", floor_to_period(F.col("timestamp"), period))
-    table = KeyedTable(points_target, [*ROLLUP_SERIES, "timestamp"], ["fetched_at", "result_id"],
-                       bucket_by=[*ROLLUP_SERIES, "period_start"])
-
-    def refresh(points: DataFrame, touched: list[int], _epoch: int) -> None:
-        part = points.where(F.col(BUCKET).isin(touched))
-        rolled = cloudwatch.rollup(part, [BUCKET, *ROLLUP_SERIES], period)
-        (rolled.write.partitionBy(BUCKET).option("partitionOverwriteMode", "dynamic")
-         .mode("overwrite").parquet(rollup_target))
-
-    return _start(pts.writeStream.foreachBatch(table.batch_writer(refresh)), checkpoint, **kw)
+def metric_rollups(spark: SparkSession, points_target: str, period: int = cloudwatch.DEFAULT_PERIOD) -> DataFrame:
+    """Period rollups of all points that ``land_metric_stream`` has landed, late ones included."""
+    points = point_table(points_target).current(spark)
+    latest = K.latest_per_key(points, [*ROLLUP_SERIES, "timestamp"], ["fetched_at", "result_id"], ["value"])
+    return cloudwatch.rollup(latest, ROLLUP_SERIES, cloudwatch.rollup_period(period))
 
 
 # ------------------------------------------------------- history across batches
 
-def history_table(target: str, keys: list[str], seq: str, tiebreak: list[str], payload: list[str]) -> HistoryTable:
-    return HistoryTable(target, keys, seq, tiebreak, payload)
-
-
-def history_stream(feed: DataFrame, keys: list[str], seq: str, tiebreak: list[str], target: str,
-                   checkpoint: str, payload: list[str], **kw) -> StreamingQuery:
-    """Maintains an SCD type 2 table from a change stream (``_is_delete`` marks deletes).
-
-    See ``HistoryTable``: each batch recomputes the history of the key buckets it touched.
-    """
-    table = history_table(target, keys, seq, tiebreak, payload)
-    return _start(feed.writeStream.foreachBatch(table.batch_writer()), checkpoint, **kw)
+def crm_history_table(target: str) -> HistoryTable:
+    return HistoryTable(target, CRM_KEYS, "updated_at", ["fetched_at"])
 
 
 def crm_history_stream(changes: DataFrame, archive: DataFrame, target: str, checkpoint: str,
@@ -189,5 +164,4 @@ def crm_history_stream(changes: DataFrame, archive: DataFrame, target: str, chec
     dels = archive.select(*CRM_KEYS, C.zoned_iso_to_timestamp(F.col("archived_at")).alias("updated_at"),
                           "fetched_at", F.lit(None).cast("map<string,string>").alias("properties"),
                           F.lit(True).alias(K.DELETE_FLAG))
-    return history_stream(ups.unionByName(dels), CRM_KEYS, "updated_at", ["fetched_at"], target,
-                          checkpoint, ["properties"], **kw)
+    return _start(ups.unionByName(dels).writeStream.foreachBatch(crm_history_table(target).batch_writer()), checkpoint, **kw)

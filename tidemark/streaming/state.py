@@ -1,160 +1,94 @@
-"""Keyed tables on Parquet kept current by micro-batches.
-
-Parquet has no MERGE, so a keyed table is stored partitioned by a hash bucket
-of (a prefix of) its key.  Each micro-batch
-
-1. reduces its own rows to one winner per key (tombstones included),
-2. finds the buckets it touches (at most ``buckets`` values),
-3. merges those buckets of the stored table with the batch winners,
-4. stages the merged buckets in a folder of their own, and
-5. replaces exactly those buckets with dynamic partition overwrite.
-
-The merge keeps the greatest ordering tuple per key, so applying a batch
-twice, or a replayed batch after a failure, leaves the table unchanged;
-Structured Streaming's checkpoint replays an unfinished batch after a restart.
-Tombstones stay in the table so an older, late upsert cannot revive a
-deleted key; readers drop them with ``current()``.
+"""Tables kept by micro-batches as a log of changes, in plain Parquet.
+
+A batch appends its changes to a folder of its own and never touches another
+one.  Current state and history are derived from the log when they are read,
+by the jobs in ``tidemark.operators.changes``, so Spark spreads the work over
+keys and time and nothing stored is ever rewritten.
+
+Only folders that Spark has marked as finished are read.  A batch that is
+replayed after it finished is skipped; one that was stopped half-way is
+written again, and its doubled rows are one change to every reader.
+Tombstones stay in the log, so an older, late upsert can't revive a deleted key.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.operators import changes as K
-from tidemark.tables import path_exists
+from tidemark.tables import finished_folders, path_exists
+
+QUERY_ID = "sql.streaming.queryId"
+
+
+class ChangeLog:
+    """Batches of changes below one folder."""
+
+    def __init__(self, path: str):
+        self.path = f"{path.rstrip('/')}/changes"
+
+    def append(self, rows: DataFrame, batch: int | str) -> None:
+        """Stores a batch once.  Batches of a stream are told from those of other streams into the same table."""
+        stream = rows.sparkSession.sparkContext.getLocalProperty(QUERY_ID)
+        folder = f"{self.path}/{stream}-{batch}" if stream else f"{self.path}/{batch}"
+        if not path_exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+            rows.write.mode("append").parquet(folder)
 
-BUCKET = "_bucket"
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """All finished batches, or None if there is none."""
+        folders = finished_folders(spark, self.path)
+        return spark.read.parquet(*folders) if folders else None
 
 
 class KeyedTable:
     """A current-state table keyed by ``keys`` where the greatest ``order`` tuple wins.
 
-    ``order`` lists column names compared left to right.  ``bucket_by`` (by
-    default the keys) chooses the columns hashed into buckets; rows that must
-    be recomputed together (all points of one rollup period, say) should share
-    them.  ``deleted`` names a boolean column marking tombstones.
+    ``order`` lists column names compared left to right.  ``deleted`` names a
+    boolean column marking tombstones.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str],
-                 bucket_by: Sequence[str] | None = None, buckets: int = 64,
-                 deleted: str | None = None,
-                 bucket_columns: Callable[[DataFrame], DataFrame] | None = None):
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.order = list(order)
-        self.bucket_by = list(bucket_by or keys)
-        self.buckets = int(buckets)
-        self.deleted = deleted
-        self.bucket_columns = bucket_columns
-
-    # ------------------------------------------------------------------ reads
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """The stored rows, or None while nothing is stored (no folder, or only empty batches)."""
-        data = f"{self.path}/data"
-        if not path_exists(spark, data):
-            return None
-        try:
-            return spark.read.parquet(data)
-        except AnalysisException:
-            return None
+    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str], deleted: str | None = None):
+        self.log = ChangeLog(path)
+        self.path, self.keys, self.order, self.deleted = path, list(keys), list(order), deleted
+
+    def merge(self, rows: DataFrame, batch: int | str) -> None:
+        """Adds a batch, reduced to one winner per key."""
+        self.log.append(K.latest_per_key(rows, self.keys, self.order), batch)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The stored rows without tombstones and without the bucket column."""
-        df = self.read(spark)
-        if df is None:
+        """The winner of every key, without those that are deleted."""
+        changes = self.log.read(spark)
+        if changes is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        if self.deleted:
-            df = df.where(~F.col(self.deleted)).drop(self.deleted)
-        return df.drop(BUCKET)
-
-    # ----------------------------------------------------------------- writes
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(c) for c in self.bucket_by]), F.lit(self.buckets)).cast("int")
-
-    def merge(self, batch: DataFrame, epoch_id: int) -> list[int]:
-        """Merges one batch of rows into the table; returns the buckets it replaced."""
-        spark = batch.sparkSession
-        if self.bucket_columns is not None:
-            batch = self.bucket_columns(batch)
-        winners = K.latest_per_key(batch, self.keys, self.order).withColumn(BUCKET, self._bucket())
-        if self.read(spark) is None:
-            # Nothing stored yet: the winners are the table, written straight into their buckets.
-            winners.repartition(BUCKET).write.partitionBy(BUCKET).mode("append").parquet(f"{self.path}/data")
-            return list(range(self.buckets))
-        winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return self._merge_winners(spark, winners, epoch_id)
-        finally:
-            winners.unpersist()
-
-    def _merge_winners(self, spark: SparkSession, winners: DataFrame, epoch_id: int) -> list[int]:
-        # At most ``buckets`` values reach the driver.
-        touched = [r[0] for r in winners.select(BUCKET).distinct().collect()]
-        if not touched:
-            return []
-        stored = self.read(spark)
-        merged = winners
-        if stored is not None:
-            existing = stored.where(F.col(BUCKET).isin(touched)).select(*winners.columns)
-            merged = existing.unionByName(winners)
-        merged = K.latest_per_key(merged, [BUCKET, *self.keys], self.order)
-        staging = f"{self.path}/_staging/epoch={epoch_id}/{uuid.uuid4().hex}"
-        merged.write.parquet(staging)
-        # One task, and so one file, per replaced bucket.
-        (spark.read.parquet(staging).repartition(BUCKET).write.partitionBy(BUCKET)
-         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{self.path}/data"))
-        return touched
-
-    def batch_writer(self, after: Callable[[DataFrame, list[int], int], None] | None = None):
-        """A ``foreachBatch`` function merging each micro-batch, then calling ``after``."""
-
-        def write(batch: DataFrame, epoch_id: int) -> None:
-            touched = self.merge(batch, epoch_id)
-            if after is not None and touched:
-                after(batch.sparkSession.read.parquet(f"{self.path}/data"), touched, epoch_id)
-
-        return write
+        state = K.latest_per_key(changes, self.keys, self.order)
+        return state.where(~F.col(self.deleted)).drop(self.deleted) if self.deleted else state
+
+    def batch_writer(self) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function that merges each micro-batch."""
+        return lambda rows, batch: self.merge(rows, batch)
 
 
 class HistoryTable:
-    """An SCD type 2 table kept from a change log, merged batch by batch.
+    """An SCD type 2 table; deletes are flagged in ``_is_delete`` and close the version before them."""
 
-    The log is a keyed table on (keys, sequence) bucketed by the keys alone
-    (deletes flagged in ``_is_delete``).  After each merge the history of
-    every touched bucket is recomputed from its complete log and swapped in,
-    so a late change splits the interval it falls in and a replay changes
-    nothing.
-    """
+    def __init__(self, path: str, keys: Sequence[str], seq: str, tiebreak: Sequence[str]):
+        self.log = ChangeLog(path)
+        self.path, self.keys, self.seq, self.tiebreak = path, list(keys), seq, list(tiebreak)
 
-    def __init__(self, path: str, keys: Sequence[str], seq: str, tiebreak: Sequence[str],
-                 payload: Sequence[str], buckets: int = 64):
-        self.path = path.rstrip("/")
-        self.keys, self.seq, self.tiebreak, self.payload = list(keys), seq, list(tiebreak), list(payload)
-        self.log = KeyedTable(f"{self.path}/log", [*self.keys, seq], [K.DELETE_FLAG, *self.tiebreak],
-                              bucket_by=self.keys, buckets=buckets)
-
-    def _refresh(self, changes: DataFrame, touched: list[int], _epoch: int) -> None:
-        part = changes.where(F.col(BUCKET).isin(touched))
-        ups = part.where(~F.col(K.DELETE_FLAG)).select(BUCKET, *self.keys, self.seq, *self.tiebreak, *self.payload)
-        dels = part.where(F.col(K.DELETE_FLAG)).select(*self.keys, self.seq)
-        hist = K.history(ups, self.keys, self.seq, self.tiebreak, deletes=dels, delete_seq=self.seq)
-        (hist.repartition(BUCKET).write.partitionBy(BUCKET).option("partitionOverwriteMode", "dynamic")
-         .mode("overwrite").parquet(f"{self.path}/history"))
-
-    def merge(self, batch: DataFrame, epoch_id: int) -> list[int]:
-        touched = self.log.merge(batch, epoch_id)
-        if touched:
-            self._refresh(batch.sparkSession.read.parquet(f"{self.path}/log/data"), touched, epoch_id)
-        return touched
-
-    def batch_writer(self):
-        return self.log.batch_writer(self._refresh)
+    def merge(self, rows: DataFrame, batch: int | str) -> None:
+        self.log.append(rows, batch)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/history").drop(BUCKET)
+        """All versions with their validity, as a full read of the feed would give them."""
+        changes = self.log.read(spark)
+        if changes is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        deleted = F.col(K.DELETE_FLAG)
+        return K.history(changes.where(~deleted).drop(K.DELETE_FLAG), self.keys, self.seq, self.tiebreak,
+                         deletes=changes.where(deleted).select(*self.keys, self.seq), delete_seq=self.seq)
+
+    def batch_writer(self) -> Callable[[DataFrame, int], None]:
+        return lambda rows, batch: self.merge(rows, batch)

@@ -25,3 +25,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly below ``path`` whose write has finished."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(str(f.getPath().getParent().toString()) for f in found or ())
+
+
+def table_files(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The files of a table with the time each was last written: ``path`` and ``written``."""
+    found = read_table(spark, root, name).select("_metadata.file_path", "_metadata.file_modification_time").distinct()
+    return found.toDF("path", "written")
