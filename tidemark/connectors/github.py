@@ -12,11 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions import coerce as C
 from tidemark.functions import json as J
+from tidemark.functions import records as R
 from tidemark.operators import changes as K
 from tidemark.plans.publish import write_table
+from tidemark.session import fresh_folder
 from tidemark.sources import pages as S
 from tidemark.sqlcheck import jbool, jlong, jtext, jtextmap, jts, page_records, text_date
 from tidemark.tables import read_table
@@ -257,6 +260,49 @@ def github_pull_requests(spark: SparkSession, root: str, since: str | None = Non
     return write_table(spark, state.drop("fetched_at", "page_id", "position"), "pull_requests")
 
 
+ACCOUNT = "struct<login:string,id:bigint,node_id:string,type:string,site_admin:boolean>"
+#: The fields of an issue record; those marked NOT NULL must be there.
+ISSUE_SCHEMA = f"""
+    id bigint NOT NULL, node_id string, number bigint NOT NULL, title string, body string, state string, locked boolean, comments bigint,
+    created_at string, updated_at string, closed_at string, author_association string, url string, html_url string, labels_url string,
+    comments_url string, events_url string, timeline_url string, state_reason string, user {ACCOUNT}, assignee {ACCOUNT},
+    assignees array<{ACCOUNT}>,
+    labels array<struct<id:bigint,node_id:string,name:string,color:string,description:string,default:boolean>>,
+    milestone struct<id:bigint,number:bigint,title:string,description:string,state:string,created_at:string,updated_at:string,due_on:string>,
+    pull_request map<string,string>, reactions map<string,string>"""
+
+
+def issue_records_typed(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Issue records typed by their full nested schema, repeats kept.
+
+    Records that break the schema go to the quarantine table with the path and
+    reason of their first violation, and so do pages that can't be read.
+    """
+    pages = read_table(spark, root, "landed_pages")
+    owner, name = S.repository_of(F.col("request"))
+    schema = T.StructType.fromDDL(ISSUE_SCHEMA)
+    value, problem = R.typed_record(F.col("rec"), schema)
+    path = quarantine or fresh_folder(spark, "tables/issue_records")
+    checked = S.issue_elements_apart(pages).select(
+        "page_id", "position", owner.alias("repository_owner"), name.alias("repository_name"), "text", value.alias("record"),
+        F.when(F.col("position").isNull(), F.lit("page: not readable")).when(F.col("rec").isNull(), F.lit("record: not readable"))
+        .otherwise(problem).alias("reason"))
+    checked = checked.withColumn("accepted", F.col("reason").isNull())
+    # One pass over the pages writes both tables.
+    checked.withColumn("record", F.when(F.col("accepted"), F.col("record"))).withColumn("text", F.when(~F.col("accepted"), F.col("text"))) \
+        .write.mode("append").partitionBy("accepted").parquet(path)
+    landed = spark.read.schema(checked.schema).parquet(path).where("accepted")
+    first, rest = ["id", "node_id", "number"], [f.name for f in schema if f.name not in ("id", "node_id", "number")]
+    return landed.select("page_id", "position", *(F.col("record")[c].alias(c) for c in first), "repository_owner", "repository_name",
+                         *(F.col("record")[c].alias(c) for c in rest))
+
+
+def branch_versions(listings: DataFrame) -> DataFrame:
+    """Version history of branches over all listings that don't contradict themselves."""
+    accepted, _ = K.consistent_listings(listings, "snapshot_id", BRANCH_KEYS, BRANCH_TRACKED)
+    return K.snapshot_history(accepted, "snapshot_id", BRANCH_KEYS, BRANCH_TRACKED)
+
+
 def github_repositories(spark: SparkSession, root: str, owner: str | None = None,
                         org: str | None = None) -> DataFrame:
     """Snapshot of the repositories seen in issue pages, with derived owner and name columns.

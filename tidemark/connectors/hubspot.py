@@ -9,14 +9,15 @@ connector builds its schema from the property catalog.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import coerce as C
-from tidemark.functions.times import utc_literal
+from tidemark.functions.times import utc_date, utc_literal
 from tidemark.operators import changes as K
 from tidemark.operators import reshape as P
 from tidemark.plans.publish import write_keyed, write_table
+from tidemark.session import fresh_folder
 from tidemark.sqlcheck import zoned_ts
 from tidemark.tables import read_table
 
@@ -67,6 +68,40 @@ def crm_current_state(spark: SparkSession, root: str, destination: str | None =
     return state.select("object_type", "id", "created_at", "updated_at", "properties")
 
 
+def crm_landing_runs(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
+    """What each daily run merged, per object type: rows read, and records inserted, updated, deleted and live after it.
+
+    A run takes the rows of both feeds that were fetched on one UTC day.  Every
+    key is first reduced to one winner a day; the winner so far, over the days,
+    is then its state after each run.  The final state, with tombstones, and the
+    arrival offset of each feed are written beside the report.
+    """
+    kinds = {"changes": ("crm_changes", "updated_at"), "deletes": ("crm_archive", "archived_at")}
+    rows = None
+    for feed, (table, cursor) in kinds.items():
+        part = read_table(spark, root, table).select(
+            *KEYS, C.zoned_iso_to_timestamp(F.col(cursor)).alias("sequence"), F.lit(feed == "deletes").alias("gone"), "fetched_at")
+        rows = part if rows is None else rows.unionByName(part)
+    rows = rows.withColumn("run_day", utc_date(F.col("fetched_at")))
+    daily = rows.groupBy("run_day", *KEYS).agg(
+        F.max(F.struct("sequence", "gone")).alias("won"), F.count_if(~F.col("gone")).alias("changes_read"), F.count_if("gone").alias("deletes_read"))
+    so_far = Window.partitionBy(*KEYS).orderBy("run_day")
+    runs = daily.withColumn("after", F.max("won").over(so_far.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "before", F.max("won").over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
+    path = destination or fresh_folder(spark, "tables/crm_runs")
+    runs.write.parquet(f"{path}/winners")
+    runs = spark.read.schema(runs.schema).parquet(f"{path}/winners")
+    runs.groupBy(*KEYS).agg(F.max("after").alias("state")).select(*KEYS, "state.*").write.parquet(f"{path}/state")
+    rows.groupBy("gone").agg(F.max("fetched_at").alias("next_offset")).write.parquet(f"{path}/offsets")
+    was, lives = (F.coalesce(~F.col(x)["gone"], F.lit(False)) for x in ("before", "after"))
+    grew = F.col("after.sequence").isNotNull() & (F.col("before.sequence").isNull() | (F.col("after.sequence") > F.col("before.sequence")))
+    report = runs.groupBy("run_day", "object_type").agg(
+        F.sum("changes_read").alias("changes_read"), F.sum("deletes_read").alias("deletes_read"), F.count_if(~was & lives).alias("inserted"),
+        F.count_if(was & lives & grew).alias("updated"), F.count_if(was & ~lives).alias("deleted"))
+    days = Window.partitionBy("object_type").orderBy("run_day")
+    return report.withColumn("live_records", F.sum(F.col("inserted") - F.col("deleted")).over(days))
+
+
 def crm_history(spark: SparkSession, root: str) -> DataFrame:
     """Full history (SCD type 2) of CRM records; an archive closes the open version."""
     upserts = changes(spark, root, ["object_type", "id", "updated_at", "properties", "fetched_at"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.connectors import cloudwatch, github, hubspot, mixpanel, zendesk
@@ -119,6 +119,33 @@ def late_arrivals_daily(spark: SparkSession, root: str) -> DataFrame:
         F.avg("lag").alias("avg_lag_seconds"))
 
 
+def landed_page_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Per source table and UTC day: pages, pages whose request had been fetched before, records, and those seen in several versions.
+
+    Versions are compared as JSON values, whatever the order of keys; a record
+    counts from the day on which its second version came.
+    """
+    table = ["source", "table_name"]
+    pages = read_table(spark, root, "landed_pages").where("status_code = 200").withColumn("day", utc_date(F.col("fetched_at")))
+    place = F.struct("fetched_at", "page_id")
+    first = pages.groupBy(*table, "request").agg(F.min(place).alias("first"))
+    counted = pages.select(*table, "request", "day", place.alias("place")).join(first, [*table, "request"]).groupBy(*table, "day").agg(
+        F.count("*").alias("pages"), F.count_if(F.col("place") > F.col("first")).alias("repeated_pages"))
+    body = F.try_parse_json("body")
+    elements = J.as_elements(F.when(F.col("source") == "stripe", J.field(body, "data")).otherwise(body))
+    records = pages.select(*table, "day", F.explode(elements).alias("rec")).where(S.has_id(F.col("rec"))).select(
+        *table, "day", C.text_value(J.field(F.col("rec"), "id")).alias("id"), F.sha2(C.text_value(F.col("rec")), 256).alias("version"))
+    seen = records.groupBy(*table, "id", "version", "day").agg(F.lit(1).alias("x"))
+    versions = seen.groupBy(*table, "id", "version").agg(F.min("day").alias("since"))
+    nth = F.row_number().over(Window.partitionBy(*table, "id").orderBy("since"))
+    second = versions.withColumn("nth", nth).where("nth = 2").select(*table, "id", "since")
+    per_day = seen.select(*table, "id", "day").distinct().join(second, [*table, "id"], "left").groupBy(*table, "day").agg(
+        F.count("*").alias("records"), F.count_if(F.col("day") >= F.col("since")).alias("multi_version_records"))
+    zero = F.lit(0).cast("bigint")
+    return counted.join(per_day, [*table, "day"], "left").select(
+        *table, "day", "pages", "repeated_pages", *(F.coalesce(c, zero).alias(c) for c in ("records", "multi_version_records")))
+
+
 # ---------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables that state what the jobs above return.
 

@@ -39,6 +39,26 @@ def issue_elements(pages: DataFrame) -> DataFrame:
     return _explode(ok, F.from_json("body", "array<variant>"), [])
 
 
+def issue_elements_apart(pages: DataFrame) -> DataFrame:
+    """Every element of successful issue pages, each parsed by itself, so that a bad one costs no other.
+
+    ``text`` is the element's JSON text and ``rec`` its parsed value, null if
+    it can't be parsed.  A page that isn't a readable list is one row without
+    ``position``, whose ``text`` is the body.
+    """
+    body = F.col("body")
+    whole = J.as_elements(F.try_parse_json(body))
+    # A body that was cut off has no root value, one with a faulty record still has.
+    texts = F.when(F.get_json_object(body, "$").isNotNull(), F.from_json(body, "array<string>"))
+    apart = F.when(whole.isNotNull(), F.transform(whole, lambda x: F.struct(x.alias("rec"), F.try_variant_get(x, "$", "string").alias("text")))).otherwise(
+        F.transform(texts, lambda x: F.struct(F.try_parse_json(F.coalesce(x, F.lit("null"))).alias("rec"), x.alias("text"))))
+    found = ok_pages(pages, "github", "issues").select("page_id", "request", "body", apart.alias("elements"))
+    rows = found.select("page_id", "request", "body", "elements", F.posexplode_outer("elements").alias("position", "x"))
+    # An empty list has no elements and nothing wrong with it.
+    return rows.where(F.col("position").isNotNull() | F.col("elements").isNull()).select(
+        "page_id", "request", F.col("position").cast("bigint").alias("position"), "x.rec", F.coalesce("x.text", F.when(F.col("position").isNull(), body)).alias("text"))
+
+
 def charge_elements(pages: DataFrame, with_text: bool = False) -> DataFrame:
     """Every element of body.data of successful charge pages.
 
@@ -111,3 +131,28 @@ def page_continuations(pages: DataFrame) -> DataFrame:
     nxt = (F.when(F.col("source") == "github", next_link(F.col("link_header")))
            .when(F.col("source") == "stripe", stripe_next))
     return ok.select("page_id", "source", nxt.alias("next")).withColumn("is_last", F.col("next").isNull())
+
+
+def with_parameter(request: Column, name: str, value: Column) -> Column:
+    """A request with one parameter set, appended if it isn't there."""
+    before = F.regexp_extract(request, rf"^(.*[?&]{name}=)[^&]*(.*)$", 1)
+    after = F.regexp_extract(request, rf"^(.*[?&]{name}=)[^&]*(.*)$", 2)
+    appended = F.concat(request, F.when(F.contains(request, F.lit("?")), F.lit("&")).otherwise(F.lit("?")), F.lit(f"{name}="), value)
+    return F.when(before != "", F.concat(before, value, after)).otherwise(appended)
+
+
+def next_request(body: Column) -> Column:
+    """The request that a page names as its next, in the paging style of its source; NULL if it names none.
+
+    Reads ``source``, ``request`` and ``link_header`` beside the parsed body.
+    """
+    source, request = F.col("source"), F.col("request")
+    last = F.try_element_at(F.filter(J.as_elements(J.field(body, "data")), J.is_object), F.lit(-1))
+    more, ended = (F.coalesce(J.field(body, name, type_="boolean"), F.lit(False)) for name in ("has_more", "end_of_stream"))
+    page, size, total = (J.field(body, name, type_="bigint") for name in ("page", "page_size", "total"))
+    after = C.text_value(J.field(body, "paging", "next", "after"))
+    return (F.when(source == "github", F.regexp_replace(next_link(F.col("link_header")), r"^[a-z]+://[^/]+(/api(?=/))?", ""))
+            .when((source == "zendesk") & ~ended, F.regexp_replace(C.text_value(J.field(body, "next_page")), r"^[a-z]+://[^/]+", ""))
+            .when((source == "stripe") & more, with_parameter(request, "starting_after", C.text_value(J.field(last, "id"))))
+            .when(source == "hubspot", with_parameter(request, "after", after))
+            .when((source == "mixpanel") & ((page + 1) * size < total), with_parameter(request, "page", (page + 1).cast("string"))))

@@ -19,7 +19,7 @@ from tidemark.connectors import cloudwatch, github, mixpanel, zendesk
 from tidemark.functions import coerce as C
 from tidemark.operators import changes as K
 from tidemark.sources import pages as S
-from tidemark.streaming.state import HistoryTable, KeyedTable
+from tidemark.streaming.state import ChangeLog, HistoryTable, KeyedTable
 
 
 def _start(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -165,3 +165,24 @@ def crm_history_stream(changes: DataFrame, archive: DataFrame, target: str, chec
                           "fetched_at", F.lit(None).cast("map<string,string>").alias("properties"),
                           F.lit(True).alias(K.DELETE_FLAG))
     return _start(ups.unionByName(dels).writeStream.foreachBatch(crm_history_table(target).batch_writer()), checkpoint, **kw)
+
+
+# ------------------------------------------------------------ branch listings
+
+def land_branch_listings(listings: DataFrame, target: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Collects full branch listings as their rows arrive."""
+    rows = listings.select("snapshot_id", *github.BRANCH_KEYS, *github.BRANCH_TRACKED)
+    return _start(rows.writeStream.foreachBatch(ChangeLog(target).append), checkpoint, **kw)
+
+
+def branch_history(spark: SparkSession, target: str, arriving: bool = False) -> DataFrame:
+    """Version history of branches after the listings that have landed.
+
+    While rows are still ``arriving``, the newest listing is held back, as it
+    may not be complete: branches that haven't come yet would look deleted.
+    """
+    listings = ChangeLog(target).read(spark)
+    if arriving:
+        newest = listings.agg(F.max("snapshot_id").alias("newest"))
+        listings = listings.join(F.broadcast(newest), F.col("snapshot_id") < F.col("newest")).drop("newest")
+    return github.branch_versions(listings)
