@@ -286,3 +286,71 @@ def read_chains(root):
             now = named[now]
         out.add((*start, len(seen), now and now[2]))
     return out
+
+
+def latest(root, tables):
+    """The last version read of every record of some tables: {(table, id): (request, record)}."""
+    pages = [p for t in ("landed_pages", "object_pages") for p in rows(root, t)
+             if (p["source"], p["table_name"]) in tables and p["status_code"] == 200]
+    return {(p["table_name"], compact(r["id"])): (p["request"], r) for p in sorted(pages, key=lambda p: (p["fetched_at"], p["page_id"]))
+            for r in elements(p["source"], p["table_name"], parsed(p["body"])) if isinstance(r, dict) and compact(r.get("id"))}
+
+
+def amount(value):
+    try:
+        return int(float(value)) if not isinstance(value, bool) else 0
+    except (TypeError, ValueError):
+        return 0
+
+
+def ledger(root):
+    found = latest(root, {("stripe", t) for t in ("charges", "refunds", "balance_transactions")})
+    expected, booked = Counter(), Counter()
+    for (table, key), (_, r) in found.items():
+        currency = r["currency"] and r["currency"].lower()
+        if table == "balance_transactions" and r["type"] in ("charge", "refund") and r.get("source") is not None:
+            booked[r["source"], currency] += amount(r["amount"])
+        elif table != "balance_transactions" and r.get("status") == "succeeded":
+            expected[key, currency] += amount(r.get("amount")) * (-1 if table == "refunds" else 1)
+    out = set()
+    for key in expected.keys() | booked.keys():
+        a, b = expected.get(key), booked.get(key)
+        out.add((*key, a, b, "not_booked" if b is None else "unexpected" if a is None else "matched" if a == b else "amount_differs"))
+    return out
+
+
+def review_times(root):
+    path, created, given = r"/repos/([^/]+)/([^/]+)/pulls/(\d+)", {}, defaultdict(list)
+    for p in rows(root, "landed_pages"):
+        if (p["table_name"], p["status_code"]) == ("issues", 200):
+            for r in parsed(p["body"]) or []:
+                found = isinstance(r, dict) and re.search(path + "$", at(r, "pull_request.url") or "")
+                if found:
+                    created.setdefault(found.groups(), set()).add(instant(r.get("created_at")))
+    for request, r in latest(root, {("github", "reviews")}).values():
+        if r.get("submitted_at"):
+            given[re.search(path + "/reviews", request).groups()].append((instant(r["submitted_at"]), r.get("state")))
+    out = set()
+    for key, times in created.items():
+        start, reviews = min((t for t in times if t), default=None), given[key]
+        first = min((t for t, _ in reviews), default=None)
+        out.add((*key[:2], int(key[2]), start, len(reviews), first, min((t for t, state in reviews if state == "APPROVED"), default=None),
+                 (first - start) // dt.timedelta(seconds=1) if first and start else None))
+    return out
+
+
+def missing_references(root, ticket_references):
+    landed = {(table, key) for table, key in latest(root, {("zendesk", t) for t in ticket_references.values()})}
+    crm, referring = rows(root, "crm_changes"), defaultdict(set)
+    landed |= {(f"crm.{r['object_type']}", r["id"]) for r in crm}
+    for r in rows(root, "ticket_feed"):
+        for column, table in ticket_references.items():
+            if r[column] is not None and (table, str(r[column])) not in landed:
+                referring[f"tickets.{column}", str(r[column])].add(r["id"])
+    for r in crm:
+        for kind, ids in (parsed(r["associations"] or "") or {}).items():
+            for x in (ids or {}).get("results", []) if isinstance(ids, dict) else ids or []:
+                key = compact(x.get("id") if isinstance(x, dict) else x)
+                if key and (f"crm.{kind}", key) not in landed:
+                    referring[f"{r['object_type']}.{kind}", key].add(r["id"])
+    return {(*key, len(records)) for key, records in referring.items()}

@@ -27,7 +27,7 @@ def test_engage_profiles(spark, scale):
 def test_repositories_and_accounts(spark):
     root = data_dir("sf0.01")
     repos = G.github_repositories(spark, root).collect()
-    assert repos and all(r.issues_seen > 0 for r in repos)
+    assert repos and len({r.id for r in repos}) == len(repos)
     one = repos[0].repository_owner
     assert {r.repository_owner for r in G.github_repositories(spark, root, owner=one).collect()} == {one}
     with pytest.raises(ValueError):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.connectors import objects as O
 from tidemark.functions import coerce as C
 from tidemark.functions import json as J
 from tidemark.functions import records as R
@@ -260,6 +261,7 @@ def github_pull_requests(spark: SparkSession, root: str, since: str | None = Non
     return write_table(spark, state.drop("fetched_at", "page_id", "position"), "pull_requests")
 
 
+REPOSITORY = r"^/repos/([^/]+)/([^/?]+)"
 ACCOUNT = "struct<login:string,id:bigint,node_id:string,type:string,site_admin:boolean>"
 #: The fields of an issue record; those marked NOT NULL must be there.
 ISSUE_SCHEMA = f"""
@@ -303,25 +305,69 @@ def branch_versions(listings: DataFrame) -> DataFrame:
     return K.snapshot_history(accepted, "snapshot_id", BRANCH_KEYS, BRANCH_TRACKED)
 
 
-def github_repositories(spark: SparkSession, root: str, owner: str | None = None,
-                        org: str | None = None) -> DataFrame:
-    """Snapshot of the repositories seen in issue pages, with derived owner and name columns.
-
-    Give at most one of ``owner`` or ``org`` to keep one account's repositories.
-    """
+def github_repositories(spark: SparkSession, root: str, owner: str | None = None, org: str | None = None) -> DataFrame:
+    """Repositories of every organization by its latest complete listing, or those of one ``owner`` or ``org``."""
     if owner is not None and org is not None:
         raise ValueError("give exactly one of owner or org")
-    recs = S.issue_records(read_table(spark, root, "landed_pages"))
-    own, name = S.repository_of(F.col("request"))
-    repos = recs.select(own.alias("repository_owner"), name.alias("repository_name"),
-                        C.text_value(J.field(F.col("rec"), "repository_url")).alias("url"),
-                        C.long_value(J.field(F.col("rec"), "id")).alias("issue_id"), "fetched_at")
-    account = owner or org
-    if account is not None:
-        repos = repos.where(F.col("repository_owner") == account)
-    return repos.groupBy("repository_owner", "repository_name").agg(
-        F.max_by("url", "fetched_at").alias("url"), F.count_distinct("issue_id").alias("issues_seen"),
-        F.max("fetched_at").alias("last_fetched_at"))
+    found = O.listed_fields(spark, root, "github", ["repositories"], """
+        id bigint, name string, full_name string, owner struct<login:string,id:bigint,type:string>, private boolean, default_branch string,
+        language string, topics array<string>, stargazers_count bigint, created_at timestamp, updated_at timestamp""")
+    found = found.select(F.col("parent").alias("organization"), F.col("owner.login").alias("repository_owner"),
+                         F.col("name").alias("repository_name"), *found.columns[3:])
+    chosen = F.col("organization") == org if org else F.col("repository_owner") == owner if owner else F.lit(True)
+    return write_table(spark, found.where(chosen), "repositories")
+
+
+def github_repo_members(spark: SparkSession, root: str) -> DataFrame:
+    """Assignees and collaborators of every repository, collaborators with their permissions."""
+    found = O.listed_fields(spark, root, "github", ["assignees", "collaborators"], """
+        id bigint, login string, type string, site_admin boolean, permissions struct<admin:boolean,push:boolean,pull:boolean>""")
+    place = F.split("parent", "/")
+    return write_table(spark, found.select(F.col("table_name").alias("role"), place[0].alias("repository_owner"), place[1].alias("repository_name"),
+                                           *found.columns[3:]), "repository_members")
+
+
+def github_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Teams of every organization, with what their detail pages add to the listing."""
+    found = O.listed_fields(spark, root, "github", ["teams"], """
+        id bigint, slug string, name string, privacy string, description string, members_count bigint""")
+    return write_table(spark, found.select(F.col("parent").alias("organization_login"), *found.columns[3:]), "teams")
+
+
+def github_issue_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Current comments on the issues of every repository."""
+    found = O.typed_objects(spark, root, "github", ["comments"], f"""
+        id bigint NOT NULL, issue_url string, user {ACCOUNT}, body string, author_association string, created_at string, updated_at string""")
+    return write_table(spark, found.select(
+        F.regexp_extract("request", REPOSITORY, 1).alias("repository_owner"), F.regexp_extract("request", REPOSITORY, 2).alias("repository_name"),
+        C.text_to_long(F.regexp_extract("issue_url", r"/issues/(\d+)$", 1)).alias("issue_number"), "id", "user", "body", "author_association",
+        *(C.iso_to_timestamp(F.col(c)).alias(c) for c in ("created_at", "updated_at"))), "issue_comments")
+
+
+def _first_read(spark: SparkSession, root: str, table: str, columns: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Appended records of one table with the text at some paths; those named ``*_at`` are times."""
+    first = O.first_records(read_table(spark, root, "object_pages").where(F.col("table_name") == table))
+    texts = {name: C.text_value(J.field(F.col("rec"), *path)) for name, path in columns.items()}
+    return first.select("request", "record_id", F.regexp_extract("request", REPOSITORY, 1).alias("repository_owner"),
+                        F.regexp_extract("request", REPOSITORY, 2).alias("repository_name"),
+                        *((C.iso_to_timestamp(x) if name.endswith("_at") else x).alias(name) for name, x in texts.items()))
+
+
+def github_commits(spark: SparkSession, root: str) -> DataFrame:
+    """Every commit once, with its message, author and committer."""
+    people = {f"{who}_{name}": ("commit", who, field) for who in ("author", "committer")
+              for name, field in (("name", "name"), ("email", "email"), ("written_at", "date"))}
+    logins = {f"{who}_login": (who, "login") for who in ("author", "committer")}
+    found = _first_read(spark, root, "commits", {"message": ("commit", "message"), **people, **logins})
+    return write_table(spark, found.drop("request").withColumnRenamed("record_id", "sha"), "commits")
+
+
+def github_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Every pull-request review once; pending ones have no time."""
+    found = _first_read(spark, root, "reviews", {"state": ("state",), "user_login": ("user", "login"), "body": ("body",), "commit_id": ("commit_id",),
+                                                 "submitted_at": ("submitted_at",)})
+    number = C.text_to_long(F.regexp_extract("request", r"/pulls/(\d+)/reviews", 1))
+    return write_table(spark, found.select(C.text_to_long(F.col("record_id")).alias("id"), number.alias("pull_number"), *found.columns[2:]), "reviews")
 
 
 def github_accounts(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.connectors import objects as O
 from tidemark.functions import coerce as C
 from tidemark.functions.times import utc_date, utc_literal
 from tidemark.operators import changes as K
@@ -111,6 +112,25 @@ def crm_history(spark: SparkSession, root: str) -> DataFrame:
                        "crm_history")
 
 
+def _searched(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
+    found = O.typed_objects(spark, root, "hubspot", tables, """
+        id string NOT NULL, createdAt string, updatedAt string, archived boolean, properties map<string,string>""")
+    return found.select(F.col("table_name").alias("object_type"), "id", C.iso_to_timestamp(F.col("createdAt")).alias("created_at"),
+                        C.iso_to_timestamp(F.col("updatedAt")).alias("updated_at"), "archived", "properties")
+
+
+def hubspot_other_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Current activities, deal splits and custom objects of the CRM, found by search."""
+    return write_table(spark, _searched(spark, root, ["calls", "emails", "meetings", "tasks", "notes", "deal_split", "p_field_visits"]), "crm_objects")
+
+
+def hubspot_deal_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Current deal splits; the greatest update time is stored as the next cursor."""
+    splits = write_table(spark, _searched(spark, root, ["deal_split"]).drop("object_type"), "deal_splits")
+    write_table(spark, splits.agg(F.max("updated_at").alias("next_cursor")), "deal_splits_cursor")
+    return splits
+
+
 def crm_tombstones(spark: SparkSession, root: str, since: str = "2025-03-10T00:00:00Z") -> DataFrame:
     """Archived records strictly after ``since`` as delete markers for the merge."""
     archived = archives(spark, root)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.connectors import objects as O
 from tidemark.functions import coerce as C
 from tidemark.functions import json as J
 from tidemark.functions.times import utc_date
@@ -240,6 +241,20 @@ def mixpanel_engage_profiles(spark: SparkSession, root: str, since: str | None =
     return write_table(spark, state.drop("fetched_at", "page_id", "position"), "profiles")
 
 
+def mixpanel_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """The cohorts of the latest list, which comes bare or wrapped."""
+    found = O.listed_fields(spark, root, "mixpanel", ["cohorts"], """
+        id bigint, name string, description string, count bigint, is_visible bigint, created timestamp""")
+    return write_table(spark, found.select(*found.columns[3:]), "cohorts")
+
+
+def mixpanel_cohort_members(spark: SparkSession, root: str) -> DataFrame:
+    """One row per cohort and member, from the last read of each cohort that has all its pages."""
+    found = O.listed_fields(spark, root, "mixpanel", ["cohort_members"], "`$properties` map<string,string>")
+    return write_table(spark, found.select(C.text_to_long(F.col("parent")).alias("cohort_id"), F.col("record_id").alias("distinct_id"),
+                                           C.text_to_timestamp(F.col("properties")["$last_seen"]).alias("last_seen")), "cohort_members")
+
+
 def _profile(name: str) -> str:
     return f"json_extract(r, '$.\"$properties\".\"{name}\"')"
 

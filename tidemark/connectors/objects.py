@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions import coerce as C
 from tidemark.functions import json as J
+from tidemark.functions import records as R
 from tidemark.operators import changes as K
 from tidemark.operators.chains import follow_chains
 from tidemark.plans.publish import write_table
@@ -47,18 +49,23 @@ def write_parts(rows: DataFrame, path: str, parts: list[str]) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).option("basePath", path).parquet(path).select(rows.columns)
 
 
+def change_tables(catalog: DataFrame) -> DataFrame:
+    """The tables that land by key and cursor."""
+    return catalog.where("coalesce(ingestion_type, 'cdc') in ('cdc', 'cdc_with_deletes')")
+
+
 def changed_objects(catalog: DataFrame, pages: DataFrame) -> DataFrame:
-    """The current record of every key of all change tables: the greatest sequence, then the latest fetch, page and position."""
-    tables = catalog.where("coalesce(ingestion_type, 'cdc') in ('cdc', 'cdc_with_deletes')").select(
-        "source", "table_name", F.col("primary_keys")[0].alias("key"), "cursor_field", F.coalesce("destination", "table_name").alias("destination"))
+    """The current record of every key of all catalogued tables: the greatest sequence, then the latest fetch, page and position."""
+    tables = catalog.select("source", "table_name", F.col("primary_keys")[0].alias("key"), "cursor_field",
+                            F.coalesce("destination", "table_name").alias("destination"))
     found = pages.where("status_code = 200").join(tables, ["source", "table_name"])
     body = F.try_parse_json("body")
-    records = found.select("source", "table_name", "destination", "key", "cursor_field", "fetched_at", "page_id", F.posexplode(
+    records = found.select("source", "table_name", "destination", "key", "cursor_field", "request", "fetched_at", "page_id", F.posexplode(
         records_of(body, F.col("source"), F.col("table_name"))).alias("position", "rec"))
     keyed = records.withColumn("record_id", C.text_value(_at(F.col("rec"), F.col("key")))).where("record_id != ''")
     typed = keyed.select("source", "table_name", "record_id", "destination",
                          C.timestamp_value(_follow(F.col("rec"), F.col("cursor_field"))).alias("sequence"),
-                         "page_id", C.text_value(F.col("rec")).alias("record"), "fetched_at", "position")
+                         "page_id", C.text_value(F.col("rec")).alias("record"), "request", "fetched_at", "position")
     state = K.latest_per_key(typed, ["source", "table_name", "record_id"], ["sequence", "fetched_at", "page_id", "position"])
     return state.drop("fetched_at", "position")
 
@@ -66,12 +73,23 @@ def changed_objects(catalog: DataFrame, pages: DataFrame) -> DataFrame:
 def land_object_tables(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
     """Current records of every change table, each in a folder of its own, with the next cursors and the unreadable pages beside them."""
     path, pages = destination or fresh_folder(spark, "tables/objects"), read_table(spark, root, "object_pages")
-    landed = write_parts(changed_objects(read_table(spark, root, "connector_tables"), pages), f"{path}/tables", ["source", "destination"])
+    tables = change_tables(read_table(spark, root, "connector_tables"))
+    landed = write_parts(changed_objects(tables, pages).drop("request"), f"{path}/tables", ["source", "destination"])
     landed.groupBy("source", "table_name").agg(F.max("sequence").alias("next_cursor")).write.parquet(f"{path}/cursors")
     unreadable_pages(pages).write.parquet(f"{path}/quarantine")
     return landed
 
 
+def typed_objects(spark: SparkSession, root: str, source: str, tables: list[str], fields: str) -> DataFrame:
+    """The current records of some tables of one source, typed by a declared schema, with ``request`` and all of it as ``record``."""
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows.where((F.col("source") == source) & F.col("table_name").isin(tables))
+
+    state = changed_objects(chosen(read_table(spark, root, "connector_tables")), chosen(read_table(spark, root, "object_pages")))
+    value, _ = R.typed_record(F.try_parse_json("record"), T.StructType.fromDDL(fields))
+    return state.select("table_name", "request", "record", value.alias("x")).select("table_name", "request", "record", "x.*")
+
+
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """Successful pages whose body isn't JSON, as when it was cut off."""
     return pages.where((F.col("status_code") == 200) & F.try_parse_json("body").isNull()).select("page_id", "source", "table_name", "request", "body")
@@ -79,14 +97,19 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- append tables
 
-def appended_objects(pages: DataFrame) -> DataFrame:
-    """Every commit and pull-request review as it was first read."""
+def first_records(pages: DataFrame) -> DataFrame:
+    """Every commit and pull-request review as it was first read: its ``request``, ``page_id`` and parsed ``rec``."""
     key, request = F.when(F.col("table_name") == "commits", F.lit("sha")).otherwise(F.lit("id")), F.col("request")
     found = pages.where("status_code = 200 and source = 'github' and table_name in ('commits', 'reviews')").select(
         "table_name", "request", "fetched_at", "page_id", F.posexplode(J.as_elements(F.try_parse_json("body"))).alias("position", "rec"))
     keyed = found.withColumn("record_id", C.text_value(_at(F.col("rec"), key))).where("record_id != ''")
-    first = keyed.groupBy("table_name", "record_id").agg(
+    return keyed.groupBy("table_name", "record_id").agg(
         F.min_by(F.struct("request", "page_id", "rec"), F.struct("fetched_at", "page_id", "position")).alias("x")).select("table_name", "record_id", "x.*")
+
+
+def appended_objects(pages: DataFrame) -> DataFrame:
+    """Commits and reviews with the columns that both have."""
+    first, request = first_records(pages), F.col("request")
     commit, rec = F.col("table_name") == "commits", F.col("rec")
 
     def either(of_commit: tuple[str, ...], of_review: tuple[str, ...]) -> Column:
@@ -178,10 +201,11 @@ def snapshot_objects(pages: DataFrame) -> DataFrame:
                         "page", "position").where("record_id is not null")
 
 
-def land_snapshot_tables(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
-    """The latest complete listing of every snapshot table, each in a folder of its own, with a report of incomplete listings."""
+def snapshot_state(spark: SparkSession, root: str, only: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Records of the latest complete listings of the snapshot tables, or ``only`` of some, and the listings that are incomplete."""
     tables = read_table(spark, root, "connector_tables").where("ingestion_type = 'snapshot'").select("source", "table_name")
-    answers = latest_answers(read_table(spark, root, "object_pages").join(tables, ["source", "table_name"], "left_semi"))
+    pages = read_table(spark, root, "object_pages").join(tables, ["source", "table_name"], "left_semi")
+    answers = latest_answers(pages if only is None else pages.where(only))
     details = answers.where(F.col("request").rlike(TEAM_DETAIL)).withColumn("page", F.lit(0).cast("bigint"))
     listed = listings(answers.where(~F.col("request").rlike(TEAM_DETAIL)))
     key = ["source", "table_name", "parent", "record_id"]
@@ -192,6 +216,24 @@ def land_snapshot_tables(spark: SparkSession, root: str, destination: str | None
         for name, of_detail in (("fields", False), ("more", True))))
     more = F.coalesce("more", F.create_map().cast("map<string,string>"))
     merged = F.map_concat(F.map_filter("fields", lambda k, _: ~F.map_contains_key(more, k)), more)
+    return (state.where("fields is not null").select(*key, merged.alias("fields")),
+            listed.where("last is null").select("source", "table_name", "listing").distinct())
+
+
+def land_snapshot_tables(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
+    """The latest complete listing of every snapshot table, each in a folder of its own, with a report of incomplete listings."""
+    state, incomplete = snapshot_state(spark, root)
     path = destination or fresh_folder(spark, "tables/snapshots")
-    listed.where("last is null").select("source", "table_name", "listing").distinct().write.parquet(f"{path}/incomplete")
-    return write_parts(state.where("fields is not null").select(*key, merged.alias("fields")), f"{path}/tables", ["source", "table_name"])
+    incomplete.write.parquet(f"{path}/incomplete")
+    return write_parts(state, f"{path}/tables", ["source", "table_name"])
+
+
+def listed_fields(spark: SparkSession, root: str, source: str, tables: list[str], fields: str) -> DataFrame:
+    """Snapshot tables of one source with some fields typed, beside ``table_name``, ``parent`` and ``record_id``."""
+    state, _ = snapshot_state(spark, root, (F.col("source") == source) & F.col("table_name").isin(tables))
+    columns = []
+    for f in T.StructType.fromDDL(fields):
+        text, name = F.try_element_at("fields", F.lit(f.name)), f.name.lstrip("$")
+        plain = {"bigint": C.text_to_long, "boolean": C.text_to_boolean, "timestamp": C.text_to_timestamp, "string": lambda x: x}
+        columns.append(plain.get(f.dataType.simpleString(), lambda x, kind=f.dataType: F.from_json(x, kind))(text).alias(name))
+    return state.select("table_name", "parent", "record_id", *columns)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.connectors import objects as O
 from tidemark.functions import coerce as C
 from tidemark.functions import json as J
 from tidemark.functions.times import seconds_between, utc_literal
@@ -116,6 +117,14 @@ def comments_of(events: DataFrame) -> DataFrame:
     return typed.dropDuplicates(["event_id", "id"])
 
 
+def zendesk_paged_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Current help-center articles and topics, brands and groups."""
+    found = O.typed_objects(spark, root, "zendesk", ["articles", "brands", "groups", "topics"], """
+        id bigint NOT NULL, name string, description string, created_at string, updated_at string""")
+    return write_table(spark, found.select("table_name", "id", "name", "description", *(
+        C.iso_to_timestamp(F.col(c)).alias(c) for c in ("created_at", "updated_at"))), "help_center")
+
+
 def ticket_event_children(spark: SparkSession, root: str) -> DataFrame:
     """Audit events of every known ticket, stamped with the parent ticket key.
 
