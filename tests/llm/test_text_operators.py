@@ -243,6 +243,35 @@ def test_language_below_a_shared_header(spark):
     assert all(r.lang_pred == ("ab" if r.doc_id % 2 else "cd") for r in found.collect())
 
 
+def test_phrases_match_a_plain_search():
+    rng = random.Random(14)
+    samples = tuple((name, invented(rng, 40)) for name in "abc")
+    parser = language.Parser(samples)
+    texts = [invented(rng, 20) for _ in range(20)] + ["Kalomi, KA! lomi", "zzz", "", None]
+    symbols = lambda text: "".join(c if c.isalpha() else " " for c in (text or "").lower()).replace("  ", " ")
+    for text, found in zip(texts, parser.costs(pa.array(texts)), strict=True):
+        for (_, sample), cost in zip(samples, found, strict=True):
+            known, phrase, phrases = symbols(sample), "", int(bool(text))
+            for letter in symbols(text):
+                if phrase + letter in known:
+                    phrase += letter
+                else:  # a letter that the sample lacks goes with the phrase after it
+                    phrase, phrases = letter if letter in known else "", phrases + 1
+            assert cost == pytest.approx(phrases * math.log(len(known)))
+
+
+def test_language_with_little_text_to_learn_from():
+    rng = random.Random(15)
+    words = {"ab": "ka lo mi ne tu ra si vo".split(), "cd": "ka lo mi pe du ba gi zu".split()}
+
+    def text(code, n):
+        return " ".join("".join(rng.choices(words[code], k=3)) for _ in range(n))
+
+    parser = language.Parser((("ab", text("ab", 2700)), ("cd", text("cd", 60))))
+    right = [parser.languages[parser.costs(pa.array([text(code, 60)])).argmin()] == code for code in ("ab", "cd") for _ in range(100)]
+    assert sum(right[:100]) > 95 and sum(right[100:]) > 95
+
+
 def test_quality_of_documents_held_out(spark):
     rng = random.Random(6)
     # Made-up documents: bad ones have one passage of symbols among clean ones.

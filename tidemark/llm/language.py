@@ -1,8 +1,10 @@
 """Language identification by cross-parsing against suffix automata.
 
 A text is cut greedily into the longest phrases that occur in a sample of a
-language.  The closer the language, the longer the phrases, so the language
-that needs the fewest wins.
+language.  The closer the language, the longer the phrases.  They also get
+longer with the logarithm of the sample's length, so the number of phrases is
+normalised by it: a phrase costs as many bits as it takes to name its place in
+the sample.  The language in which a text costs the fewest bits wins.
 """
 
 from __future__ import annotations
@@ -20,8 +22,10 @@ from tidemark.llm.arrays import text_bytes, text_slices
 from tidemark.llm.quality import fold
 from tidemark.tables import read_table
 
-#: Documents and characters of each to learn a language from, at most.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 64, 300
+#: Documents to learn a language from, at most; they are learnt whole.
+SAMPLE_DOCUMENTS = 32
+#: Characters of the documents that are taken first.  If there are none, the shortest of the longer ones are.
+SAMPLE_CHARS = (300, 1000)
 BLOCK = 512
 
 #: One symbol for all that isn't a letter, one per ASCII letter whatever its case, one per byte of longer characters.
@@ -96,10 +100,14 @@ class Parser:
             self.starts.append(size)
             size += len(moves)
         self.table = np.concatenate(tables).astype(np.int32).ravel()
-        self.sample = max(2, *map(len, texts), 2)
+        self.bits = np.log(np.array([max(2, len(text)) for text in texts]))
+
+    def costs(self, column: pa.Array) -> np.ndarray:
+        """The normalised number of phrases: one row per text, one column per language."""
+        return self.phrases(column) * self.bits
 
     def phrases(self, column: pa.Array) -> np.ndarray:
-        """One row per text, one column per language.  Texts are parsed in blocks, so that many advance together."""
+        """The number of phrases.  Texts are parsed in blocks, so that many advance together."""
         symbols, edges = letters(column)
         blocks = -(-np.diff(edges) // BLOCK)
         heads, text = np.cumsum(blocks) - blocks, np.repeat(np.arange(len(blocks)), blocks)
@@ -124,16 +132,13 @@ def worker_parser(samples: tuple[tuple[str, str], ...]) -> Parser:
     return Parser(samples)
 
 
-def language_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE_CHARS) -> tuple[tuple[str, str], ...]:
-    """For each language a text from parts of up to ``documents`` documents, picked by a hash of their text.
-
-    The hash also picks where in the document its part begins, so that a header many documents share is not all that is learnt.
-    """
-    text = F.col("text")
-    start = F.pmod(F.xxhash64(text, F.lit("start")), F.greatest(F.char_length(text) - chars + 1, F.lit(1))).cast("int") + 1
-    picked = (docs.where("lang is not null and text is not null")
-              .groupBy("lang", F.pmod(F.xxhash64("text"), F.lit(documents)).alias("part"))
-              .agg(F.min(F.struct(F.hash("text").alias("order"), F.substring(text, start, F.lit(chars)).alias("text"))).alias("x")))
+def language_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: tuple[int, int] = SAMPLE_CHARS) -> tuple[tuple[str, str], ...]:
+    """For each language the whole texts of up to ``documents`` documents, picked by their length and a hash of their text."""
+    size, (least, most) = F.char_length("text"), chars
+    # Fitting lengths are alike, then come longer texts, the shortest first, and last those that are too short to teach much.
+    order = F.struct((size < least).alias("short"), F.greatest(size, F.lit(most)).alias("size"), F.hash("text").alias("order"), F.col("text"))
+    picked = (docs.where("lang is not null and text is not null").groupBy("lang", F.pmod(F.xxhash64("text"), F.lit(documents)).alias("part"))
+              .agg(F.min(order).alias("x")))
     found: dict[str, list[str]] = {}
     for row in picked.select("lang", "x.text").orderBy("lang", "part").collect():
         found.setdefault(row["lang"], []).append(row["text"])
@@ -156,10 +161,9 @@ def identify_language(docs: DataFrame, samples: tuple[tuple[str, str], ...], tex
                 names, scores = ["und"] * len(column), np.zeros(len(column))
                 if samples:
                     parser = worker_parser(samples)
-                    counts = parser.phrases(column)
-                    best = counts.argmin(1)
-                    # A phrase is a place in the sample, so each one more costs as many bits as its length has.
-                    weights = np.exp((counts.min(1, keepdims=True) - counts) * np.log(parser.sample))
+                    costs = parser.costs(column)
+                    best = costs.argmin(1)
+                    weights = np.exp(costs.min(1, keepdims=True) - costs)
                     known = _has_letter(column)
                     scores = np.where(known, 1 / weights.sum(1), 0)
                     names = [parser.languages[b] if k else "und" for b, k in zip(best, known, strict=True)]
