@@ -1,6 +1,7 @@
 """Each text operator against a plain version of it, over small made-up rows that include odd ones."""
 
 import collections
+import hashlib
 import math
 import os
 import random
@@ -65,6 +66,19 @@ def test_lattice_sums_all_segmentations():
         assert got == pytest.approx(math.log(total[-1]))
 
 
+def test_conversation_digests_read_the_formatted_text(spark):
+    # Made-up turns that hold the template's own marks.
+    rows = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "é </s>[INST] ok [/INST]"), (1, 2, "assistant", None), (1, 3, "assistant", "&amp; \U0001f389"),
+            (2, 0, "assistant", "plain"), (3, 0, None, "x")]
+    found = {r.conv_id: r for r in chat.conversation_digests(table(spark, rows, "conv_id long, turn long, role string, text string")).collect()}
+    for conv, row in found.items():
+        own = [(role or "", text or "") for c, _, role, text in rows if c == conv]
+        loss = "".join(text for role, text in own if role == "assistant")
+        turns = "".join(f"{role}\n{text}\n" for role, text in own)
+        assert (row.n_turns, row.loss_chars) == (len(own), len(loss))
+        assert (row.turns_sha256, row.loss_sha256) == tuple(hashlib.sha256(x.encode()).hexdigest() for x in (turns, loss))
+
+
 def test_likelihood_counts_all_tokens(spark, monkeypatch):
     monkeypatch.setattr(likelihood, "FREQUENT", 3)  # so that both ways to look words up are taken
     rows = [(1, "the cat THE dog"), (2, "the cat\tsat"), (3, None), (4, ""), (5, "new words the"), (5, "new words the")]

@@ -80,12 +80,13 @@ def conversation_digests(turns: DataFrame, trained_role: str = "assistant") -> D
     """Format all conversations and digest what their formatted text reads back to.
 
     ``turns_sha256`` covers role, newline, text and newline of every turn;
-    ``loss_sha256`` the texts of the trained role, one after the other.
+    ``loss_sha256`` what the formatted text has under the loss mask, unescaped.
     """
-    read = format_conversations(turns, trained_role).select("conv_id", "formatted", read_back(F.col("formatted")).alias("turns"))
+    masked = F.transform("loss_spans", lambda s: unescape(F.substring(F.col("formatted"), (s["start"] + 1).cast("int"), s["length"].cast("int"))))
+    read = format_conversations(turns, trained_role).select(
+        "conv_id", "formatted", read_back(F.col("formatted")).alias("turns"), F.array_join(masked, "").alias("loss"))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    read = read.select("conv_id", "formatted", F.size("turns").cast("long").alias("n_turns"), lines.alias("lines"),
-                       F.array_join(F.filter("turns", lambda t: t["role"] == trained_role)["text"], "").alias("loss"))
+    read = read.select("conv_id", "formatted", F.size("turns").cast("long").alias("n_turns"), lines.alias("lines"), "loss")
     return read.select(
         "conv_id", "n_turns", F.sha2("lines", 256).alias("turns_sha256"),
         F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
