@@ -34,8 +34,7 @@ STANDARD_PROPERTIES = [
 LIFTED_PROPERTIES = [("distinct_id", "distinct_id"), ("os", "$os"), ("browser", "$browser"),
                      ("city", "$city"), ("country_code", "mp_country_code")]
 # Profile properties lifted to text columns named without the "$".
-PROFILE_PROPERTIES = ["$first_name", "$last_name", "$name", "$email", "$phone", "$created", "$city", "$region",
-                      "$country_code", "$timezone", "$browser", "$os"]
+PROFILE_PROPERTIES = ["$city", "$email"]
 # First day of the export range and the length of one export request, in days.
 EXPORT_START = "2025-03-01"
 SLICE_DAYS = 7

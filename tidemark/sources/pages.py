@@ -33,10 +33,20 @@ def _explode(pages: DataFrame, elements: Column, extra: list[Column]) -> DataFra
     ).withColumn("position", F.col("position").cast("bigint"))
 
 
+def _each(body: Column, raw: Column) -> Column:
+    """The elements of a list parsed one by one, from their texts ``raw``; null for those that can't be parsed.
+
+    A body that was cut off has no root value and gives no elements.
+    """
+    return F.when(F.get_json_object(body, "$").isNotNull(), F.transform(raw, lambda x: F.try_parse_json(F.coalesce(x, F.lit("null")))))
+
+
 def issue_elements(pages: DataFrame) -> DataFrame:
     """Every element of the body array of successful issue pages (objects or not)."""
     ok = ok_pages(pages, "github", "issues")
-    return _explode(ok, F.from_json("body", "array<variant>"), [])
+    # One faulty record keeps the list from being parsed as a whole.
+    body = F.col("body")
+    return _explode(ok, F.coalesce(F.from_json(body, "array<variant>"), _each(body, F.from_json(body, "array<string>"))), [])
 
 
 def issue_elements_apart(pages: DataFrame) -> DataFrame:
@@ -51,7 +61,7 @@ def issue_elements_apart(pages: DataFrame) -> DataFrame:
     # A body that was cut off has no root value, one with a faulty record still has.
     texts = F.when(F.get_json_object(body, "$").isNotNull(), F.from_json(body, "array<string>"))
     apart = F.when(whole.isNotNull(), F.transform(whole, lambda x: F.struct(x.alias("rec"), F.try_variant_get(x, "$", "string").alias("text")))).otherwise(
-        F.transform(texts, lambda x: F.struct(F.try_parse_json(F.coalesce(x, F.lit("null"))).alias("rec"), x.alias("text"))))
+        F.arrays_zip(_each(body, texts).alias("rec"), texts.alias("text")))
     found = ok_pages(pages, "github", "issues").select("page_id", "request", "body", apart.alias("elements"))
     rows = found.select("page_id", "request", "body", "elements", F.posexplode_outer("elements").alias("position", "x"))
     # An empty list has no elements and nothing wrong with it.
@@ -66,10 +76,10 @@ def charge_elements(pages: DataFrame, with_text: bool = False) -> DataFrame:
     keys in the given order (a second parse of the body).
     """
     ok = ok_pages(pages, "stripe", "charges")
-    data = F.from_json("body", "data array<variant>")["data"]
+    raw = F.from_json("body", "data array<string>")["data"]
+    data = F.coalesce(F.from_json("body", "data array<variant>")["data"], _each(F.col("body"), raw))
     if not with_text:
         return _explode(ok, data, [])
-    raw = F.from_json("body", "data array<string>")["data"]
     zipped = ok.select("page_id", "fetched_at", "request",
                        F.arrays_zip(data.alias("rec"), raw.alias("raw")).alias("_z"))
     return (zipped.select("page_id", "fetched_at", "request", F.posexplode("_z").alias("position", "_e"))
@@ -83,8 +93,8 @@ def object_elements(pages: DataFrame, source: str, table_name: str, key: str | N
     Bodies that were cut off hold no elements.
     """
     body = F.try_parse_json("body")
-    rec = J.as_elements(J.field(body, key) if key else body)
     raw = F.from_json("body", f"`{key}` array<string>")[key] if key else F.from_json("body", "array<string>")
+    rec = F.coalesce(J.as_elements(J.field(body, key) if key else body), _each(F.col("body"), raw))
     found = _explode(ok_pages(pages, source, table_name), F.arrays_zip(rec.alias("rec"), raw.alias("raw")), [])
     return found.select("page_id", "fetched_at", "request", "position", "rec.rec", "rec.raw")
 
