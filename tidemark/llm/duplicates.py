@@ -9,8 +9,9 @@ a coordinate with a probability equal to their weighted Jaccard similarity,
 and a signature takes time in proportion to the text alone.
 
 Texts that agree in a whole band of coordinates are compared exactly.  Within
-a band's bucket each text is compared with one leader.  Texts that are in
-different groups after that are compared if their rarest shingles allow for
+a band's bucket each text is compared with one leader, and with a second one if
+that leaves it in another group.  Texts that are in different groups after that
+are compared if their rarest shingles allow for
 enough similarity, so that no link is lost and no bucket is compared in full.
 """
 
@@ -164,6 +165,15 @@ def candidates(texts: DataFrame) -> DataFrame:
     return members.join(shared.where("leader != last").drop("last"), "bucket")
 
 
+def second_leaders(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of another text of each bucket, picked by a hash, and those texts in it that are not in its group yet."""
+    placed = members.join(groups, "doc_id", "left").select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    chosen = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                          F.min_by(F.struct("doc_id", "root"), F.xxhash64("doc_id", "bucket")).alias("leader"))
+    met = placed.join(chosen.where("low != high"), "bucket").where(F.col("root") != F.col("leader.root"))
+    return met.select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+
+
 def apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The texts of all buckets that hold more than one group: ``doc_id``, ``root`` and ``weight``."""
     placed = members.join(groups, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
@@ -216,6 +226,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     led = members.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     # Whole groups first: only texts of different groups have to be compared by their rare shingles.
     groups = components(similar(led, sets))
+    links = groups.select(F.col("root").alias("a"), F.col("doc_id").alias("b"))
+    groups = components(links.union(similar(second_leaders(members, groups), sets)))
     bridges = similar(by_rare_shingles(apart(members, groups), sets), sets)
     groups = components(groups.select(F.col("root").alias("a"), F.col("doc_id").alias("b")).union(bridges))
     known = texts.select(*content, "first").join(groups.withColumnRenamed("doc_id", "first"), "first", "left")
