@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from tidemark.connectors.stripe import coerce_text_values
+from tidemark.functions import json as J
 from tidemark.functions.coerce import text_to_long
 from tidemark.functions.times import utc_iso_text
 from tidemark.operators.quality import audit_table
@@ -40,3 +42,23 @@ def test_the_token_stays_with_its_host():
     transport = HttpsTransport("made-up-token", "api.example.com")
     assert "Authorization" in transport.headers("https://api.example.com/a?page=2")
     assert "Authorization" not in transport.headers("https://elsewhere.example.org/a?page=2")
+
+
+def test_numbers_keep_their_json_form(spark, tmp_path):
+    # A made-up page: numbers in forms that a double would be written back in another way, and texts that hold digits.
+    meta = r'{"b":12345678.5,"a":[1.50,-0.0,1E5,{"n":12345678901234567890123}],"t":"x \" 1.50, 2.0","u":"3.0"}'
+    body = ('{"data": [{"id": "a", "created": 1740842222.0, "paid": 1.0, "metadata": ' + meta + '}, {"id": 7, "created": "1.50", "paid": true, "metadata": null}, '
+            '{"id": 8.0, "created": 1e3, "paid": null, "metadata": {}}], "has_more": false}')
+    spark.createDataFrame([(1, "stripe", "charges", "/v1/charges", 200, body)],
+                          "page_id long, source string, table_name string, request string, status_code int, body string").selectExpr(
+        "*", "timestamp_seconds(0) fetched_at").write.parquet(f"{tmp_path}/landed_pages.parquet")
+    found = coerce_text_values(spark, str(tmp_path)).orderBy("position").select("created_text", "paid_text", "metadata_text").collect()
+    assert [tuple(r) for r in found] == [("1740842222.0", "1.0", meta), ("1.50", "true", None), ("1e3", None, "{}")]
+
+
+def test_marking_numbers_takes_long_texts(spark):
+    # Made up: many escapes, which a backtracking pattern could not take.
+    text = '{"a": "' + r'\" 1 ' * 300_000 + '", "b": 2.50}'
+    df = spark.createDataFrame([(text,)], "t string").select(J.keep_numbers(F.col("t")).alias("k")).select("k", J.restore_numbers(F.col("k")).alias("r"))
+    row = df.first()
+    assert row.r == text and row.k.count(J.NUMBER_MARK) == 1

@@ -69,7 +69,7 @@ def custom_properties() -> Column:
 
     Nested objects keep their key order (re-read from the line text).
     """
-    raw = F.from_json("line", "properties map<string,string>")["properties"]
+    raw = F.from_json(J.keep_numbers(F.col("line")), "properties map<string,string>")["properties"]
     entries = J.as_entries(J.field(F.col("v"), "properties"))
     custom = F.map_filter(raw, lambda k, _s: ~k.isin(["$insert_id", *STANDARD_PROPERTIES]))
 

@@ -190,8 +190,9 @@ def snapshot_objects(pages: DataFrame) -> DataFrame:
     elements = (F.when(J.is_object(body) & ((table == "users") | request.rlike(TEAM_DETAIL)), F.array(body))
                 .otherwise(F.coalesce(J.as_elements(body), J.as_elements(J.field(body, "cohorts")), J.as_elements(J.field(body, "results")))))
     # The text of each record keeps the order of keys inside its values, which parsed values don't.
-    texts = F.coalesce(F.when(J.as_elements(body).isNotNull(), F.from_json("body", "array<string>")),
-                       F.from_json("body", "cohorts array<string>")["cohorts"], F.from_json("body", "results array<string>")["results"], F.array("body"))
+    kept = J.keep_numbers(F.col("body"))
+    texts = F.coalesce(F.when(J.as_elements(body).isNotNull(), F.from_json(kept, "array<string>")),
+                       F.from_json(kept, "cohorts array<string>")["cohorts"], F.from_json(kept, "results array<string>")["results"], F.array(kept))
     found = pages.select("source", "table_name", "request", parent.alias("parent"), "page", F.posexplode(
         F.arrays_zip(elements.alias("rec"), texts.alias("text"))).alias("position", "x"))
     rec = F.col("x.rec")

@@ -129,17 +129,16 @@ def text_value(v: Column) -> Column:
 
 
 def json_text(parsed: Column, raw: Column) -> Column:
-    """A JSON value as text, given both its parsed form and its re-serialized text.
+    """A JSON value as text, given both its parsed form and its text out of ``json.keep_numbers``.
 
     Strings come unquoted, booleans as true/false, objects and arrays as
     compact JSON with keys in their given order (from ``raw``; the parsed
-    form sorts keys).  Numbers keep their JSON form: ``raw`` writes doubles in
-    exponent form from 1e7 up, so those take the exact text of the parsed value.
+    form sorts keys).  Numbers keep their JSON form at every depth.
     """
-    k = J.kind(parsed)
-    return (F.when(k.isin("object", "array"), raw)
-            .when((k == "number") & ~raw.rlike("[eE]"), raw)
-            .otherwise(text_value(parsed)))
+    kind = J.kind(parsed)
+    # Without the mark, a number in exponent form is one that Spark has written anew.
+    kept = F.contains(raw, F.lit(J.NUMBER_MARK)) | ~raw.rlike("[eE]")
+    return F.when(kind.isin("object", "array") | ((kind == "number") & kept), J.restore_numbers(raw)).otherwise(text_value(parsed))
 
 
 def ordered_text(record: Column, record_text: Column, key: str) -> Column:

@@ -22,6 +22,22 @@ def path(*keys: str) -> str:
     return "$" + "".join(parts)
 
 
+#: Goes before numbers that are kept as text; private-use characters, which no landed text holds.
+NUMBER_MARK = "\uf0e1\uf0e2"
+# A number with all that lies between it and the number before, strings as a whole, so that digits in them don't count.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def keep_numbers(text: Column) -> Column:
+    """JSON text with every number as marked text, since Spark's JSON functions write numbers anew (``12.50`` as ``12.5``)."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
+
+
+def restore_numbers(text: Column) -> Column:
+    """Text taken from what ``keep_numbers`` gave, with its numbers as they were."""
+    return F.regexp_replace(text, f'"?{NUMBER_MARK}([0-9.eE+-]+)"?', "$1")
+
+
 def field(v: Column, *keys: str, type_: str = "variant") -> Column:
     """The value at the nested keys, as VARIANT or cast to ``type_`` (NULL if it does not fit)."""
     return F.try_variant_get(v, path(*keys), type_)

@@ -38,7 +38,7 @@ def _each(body: Column, raw: Column) -> Column:
 
     A body that was cut off has no root value and gives no elements.
     """
-    return F.when(F.get_json_object(body, "$").isNotNull(), F.transform(raw, lambda x: F.try_parse_json(F.coalesce(x, F.lit("null")))))
+    return F.when(F.get_json_object(body, "$").isNotNull(), F.transform(raw, lambda x: F.try_parse_json(J.restore_numbers(F.coalesce(x, F.lit("null"))))))
 
 
 def issue_elements(pages: DataFrame) -> DataFrame:
@@ -73,10 +73,10 @@ def charge_elements(pages: DataFrame, with_text: bool = False) -> DataFrame:
     """Every element of body.data of successful charge pages.
 
     With ``with_text`` each element also carries ``raw``, its JSON text with
-    keys in the given order (a second parse of the body).
+    keys in the given order and numbers kept for ``coerce.json_text`` (a second parse of the body).
     """
     ok = ok_pages(pages, "stripe", "charges")
-    raw = F.from_json("body", "data array<string>")["data"]
+    raw = F.from_json(J.keep_numbers(F.col("body")), "data array<string>")["data"]
     data = F.coalesce(F.from_json("body", "data array<variant>")["data"], _each(F.col("body"), raw))
     if not with_text:
         return _explode(ok, data, [])
@@ -88,12 +88,13 @@ def charge_elements(pages: DataFrame, with_text: bool = False) -> DataFrame:
 
 
 def object_elements(pages: DataFrame, source: str, table_name: str, key: str | None = None) -> DataFrame:
-    """Every element of the body array, or of the array under ``key``, with ``raw``, its JSON text in the given key order.
+    """Every element of the body array, or of the array under ``key``, with ``raw``, its JSON text for ``coerce.json_text``.
 
     Bodies that were cut off hold no elements.
     """
     body = F.try_parse_json("body")
-    raw = F.from_json("body", f"`{key}` array<string>")[key] if key else F.from_json("body", "array<string>")
+    kept = J.keep_numbers(F.col("body"))
+    raw = F.from_json(kept, f"`{key}` array<string>")[key] if key else F.from_json(kept, "array<string>")
     rec = F.coalesce(J.as_elements(J.field(body, key) if key else body), _each(F.col("body"), raw))
     found = _explode(ok_pages(pages, source, table_name), F.arrays_zip(rec.alias("rec"), raw.alias("raw")), [])
     return found.select("page_id", "fetched_at", "request", "position", "rec.rec", "rec.raw")
