@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import coerce as C
@@ -122,6 +122,22 @@ def metric_rollup(spark: SparkSession, root: str, period: int | None = None) ->
                                         "period_start", "rollup", "value")
 
 
+def metric_anomalies(spark: SparkSession, root: str, hours: int = 24, fewest: int = 30, deviations: float = 3) -> DataFrame:
+    """Points more than ``deviations`` standard deviations from the mean of their series in the ``hours`` before.
+
+    Points with fewer than ``fewest`` others before them are left out, and so
+    are differences below a billionth of the mean, which are rounding.
+    """
+    pts = landed_points(datapoints(*_inputs(spark, root))).where("timestamp is not null and abs(value) < double('infinity')")
+    before = Window.partitionBy(*SERIES).orderBy(F.unix_micros("timestamp")).rangeBetween(-hours * 3_600_000_000, -1)
+    known = pts.select(*SERIES, "timestamp", "value", F.count("*").over(before).alias("n"), F.avg("value").over(before).alias("baseline_mean"),
+                       F.stddev_samp("value").over(before).alias("baseline_stddev"))
+    apart = F.abs(F.col("value") - F.col("baseline_mean"))
+    far = (apart > deviations * F.col("baseline_stddev")) & (apart >= 1e-9 * F.abs("baseline_mean"))
+    return with_dimensions(known.where((F.col("n") >= fewest) & far)).select(
+        "namespace", "metric_name", "statistic", "region", "dimensions", "timestamp", "value", "baseline_mean", "baseline_stddev")
+
+
 def metric_series_catalog(spark: SparkSession, root: str, statistics: Sequence[str] = ("Average",)) -> DataFrame:
     """The distinct metric series of the queries, each crossed with the requested statistics."""
     cat = query_catalog(read_table(spark, root, "metric_queries"))
@@ -259,3 +275,14 @@ SELECT namespace, metric_name, statistic, region, map_from_entries(dims) AS dime
          AS missing_points
 FROM d GROUP BY namespace, metric_name, statistic, region, period, dims
 """
+
+ANOMALIES_SQL = f"""
+WITH p AS (SELECT * FROM ({_LANDED}) WHERE isfinite(value) AND timestamp IS NOT NULL),
+b AS (SELECT a.namespace, a.metric_name, a.statistic, a.region, a.dims, a.timestamp, a.value, count(*) AS n,
+        avg(b.value) AS baseline_mean, stddev_samp(b.value) AS baseline_stddev
+    FROM p a JOIN p b ON a.namespace = b.namespace AND a.metric_name = b.metric_name AND a.statistic = b.statistic AND a.region = b.region
+        AND a.dims = b.dims AND b.timestamp < a.timestamp AND b.timestamp >= a.timestamp - INTERVAL 24 HOUR
+    GROUP BY ALL)
+SELECT * EXCLUDE (dims, n), map_from_entries(dims) AS dimensions FROM b
+WHERE n >= 30 AND abs(value - baseline_mean) > 3 * baseline_stddev AND abs(value - baseline_mean) >= 1e-9 * abs(baseline_mean)
+"""

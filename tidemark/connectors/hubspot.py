@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.connectors import objects as O
 from tidemark.functions import coerce as C
+from tidemark.functions.maps import comparable
 from tidemark.functions.times import utc_date, utc_literal
 from tidemark.operators import changes as K
 from tidemark.operators import reshape as P
@@ -27,6 +28,8 @@ KEYS = ["object_type", "id"]
 ASSOCIATION_TYPES = ["companies", "contacts", "deals"]
 # Catalog property types with a Spark type of their own; every other type is text.
 PROPERTY_TYPES = {"bool": "boolean", "number": "bigint"}
+# A number that typing as a whole number doesn't change.
+WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?$"
 # Above this many catalog rows per object type the catalog is not a schema.
 MAX_CATALOG_PROPERTIES = 10_000
 
@@ -211,6 +214,45 @@ def company_contact_counts(spark: SparkSession, root: str) -> DataFrame:
     return pairs.groupBy("company_id").agg(F.count_distinct("contact_id").alias("contacts"))
 
 
+def crm_property_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The properties that records carry beside those the catalog declares, with how often and when each was seen.
+
+    ``lossy_values`` counts the values of declared numbers that aren't whole,
+    which typed landing cuts.
+    """
+    rows = read_table(spark, root, "crm_changes")
+    # Maps can't be compared, so repeated rows are dropped with their entries in order.
+    once = rows.select(*(comparable(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in rows.schema.fields)).distinct()
+    carried = once.select("object_type", C.zoned_iso_to_timestamp(F.col("updated_at")).alias("at"), F.inline("properties"))
+    seen = carried.groupBy("object_type", F.col("key").alias("property")).agg(
+        F.count("*").alias("record_versions"), F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if(~F.col("value").rlike(WHOLE_NUMBER)).alias("fractions"), F.min("at").alias("first_seen"), F.max("at").alias("last_seen"))
+    declared = read_table(spark, root, "crm_properties").where("not coalesce(archived, false)").groupBy(
+        "object_type", F.col("name").alias("property")).agg(F.bool_or(F.lower("type") == "number").alias("number"))
+    status = (F.when(F.col("number").isNull(), "undeclared").when(F.col("record_versions").isNull(), "unused").otherwise("declared"))
+    lossy = F.when(F.col("number"), F.col("fractions"))
+    return seen.join(declared, ["object_type", "property"], "full").select(
+        "object_type", "property", status.alias("status"), *(F.coalesce(c, F.lit(0)).cast("bigint").alias(name) for name, c in (
+            ("record_versions", F.col("record_versions")), ("null_values", F.col("null_values")), ("lossy_values", lossy))), "first_seen", "last_seen")
+
+
+def deal_stages_daily(spark: SparkSession, root: str, first: str = "2025-03-01", last: str = "2025-03-31") -> DataFrame:
+    """Number and value of the live deals in every stage and currency at the end of each day from ``first`` to ``last``."""
+    named = ["dealstage", "amount", "deal_currency_code"]
+    deals = changes(spark, root, ["object_type", "id", "updated_at", "fetched_at", "properties"]).where("object_type = 'deals'").select(
+        "id", F.col("updated_at").alias("at"), F.lit(False).alias("deleted"), "fetched_at", *(F.try_element_at("properties", F.lit(c)).alias(c) for c in named))
+    gone = archives(spark, root).where("object_type = 'deals'").select("id", F.col("archived_at").alias("at"), F.lit(True).alias("deleted"))
+    start, end = F.lit(first).cast("date"), F.lit(last).cast("date")
+    versions = deals.unionByName(gone, allowMissingColumns=True).withColumn("day", F.greatest(utc_date(F.col("at")), start)).where(F.col("at").isNotNull() & (F.col("day") <= end))
+    # The last version of a day holds until the day of the next one, so a deal has one row a day at most.
+    closing = K.latest_per_key(versions, ["id", "day"], ["at", "deleted", "fetched_at", *named], ["deleted", *named])
+    until = F.coalesce(F.date_sub(F.lead("day").over(Window.partitionBy("id").orderBy("day")), 1), end)
+    days = closing.withColumn("until", until).where("not deleted").select(
+        F.explode(F.sequence("day", "until")).alias("day"), F.coalesce("dealstage", F.lit("")).alias("stage"),
+        F.coalesce("deal_currency_code", F.lit("")).alias("currency"), F.coalesce(C.text_to_double(F.col("amount")), F.lit(0.0)).alias("amount"))
+    return days.groupBy("day", "stage", "currency").agg(F.count("*").alias("deals"), F.sum("amount").alias("amount"))
+
+
 # ---------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables that state what the jobs above return.
 
@@ -303,3 +345,28 @@ SELECT id, updated_at, properties['email'] AS email, properties['firstname'] AS
        properties['phone'] AS phone, properties['hs_prefs'] AS hs_prefs, properties['city'] AS city
 FROM crm_changes WHERE object_type = 'contacts'
 """
+
+PROPERTY_DRIFT_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM crm_changes),
+e AS (SELECT object_type, {zoned_ts("updated_at")} AS moment, unnest(map_entries(properties)) AS e FROM c),
+d AS (SELECT DISTINCT object_type, name AS property, lower(type) = 'number' AS number FROM crm_properties WHERE NOT coalesce(archived, false)),
+s AS (SELECT object_type, e.key AS property, count(*) AS n, count(*) FILTER (WHERE e.value IS NULL) AS nulls,
+    count(*) FILTER (WHERE NOT regexp_full_match(e.value, '[+-]?[0-9]+(\\.0*)?')) AS fractions, min(moment) AS first_seen, max(moment) AS last_seen
+    FROM e GROUP BY ALL)
+SELECT object_type, property, CASE WHEN number IS NULL THEN 'undeclared' WHEN n IS NULL THEN 'unused' ELSE 'declared' END AS status,
+       coalesce(n, 0) AS record_versions, coalesce(nulls, 0) AS null_values,
+       CASE WHEN number THEN coalesce(fractions, 0) ELSE 0 END AS lossy_values, first_seen, last_seen
+FROM s FULL JOIN d USING (object_type, property)
+"""
+
+DEAL_STAGES_SQL = f"""
+WITH v AS (SELECT id, {zoned_ts("updated_at")} AS moment, 0 AS deleted, fetched_at, properties['dealstage'] AS stage, properties['amount'] AS amount,
+        properties['deal_currency_code'] AS currency FROM crm_changes WHERE object_type = 'deals'
+    UNION ALL SELECT id, {zoned_ts("archived_at")}, 1, fetched_at, NULL, NULL, NULL FROM crm_archive WHERE object_type = 'deals'),
+days AS (SELECT CAST(unnest(generate_series(DATE '2025-03-01', DATE '2025-03-31', INTERVAL 1 DAY)) AS DATE) AS day),
+s AS (SELECT day, v.* FROM days JOIN v ON v.moment < day + INTERVAL 1 DAY
+    QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY moment DESC, deleted DESC, fetched_at DESC, stage DESC NULLS LAST,
+        amount DESC NULLS LAST, currency DESC NULLS LAST) = 1)
+SELECT day, coalesce(stage, '') AS stage, coalesce(currency, '') AS currency, count(*) AS deals, sum(coalesce(TRY_CAST(amount AS DOUBLE), 0)) AS amount
+FROM s WHERE deleted = 0 GROUP BY ALL
+"""

@@ -160,7 +160,7 @@ def _p(name: str) -> str:
     return f"json_extract(j, '$.properties.\"{name}\"')"
 
 
-_EVENTS = f"""
+EVENTS_SQL = f"""
 SELECT line_id, {jtext("json_extract(j, '$.event')")} AS event, {jtext(_p("$insert_id"))} AS insert_id,
        {jts(_p("time"))} AS time, {jtext(_p("distinct_id"))} AS distinct_id
 FROM ({_LINES}) WHERE is_good
@@ -189,7 +189,7 @@ FROM ({_LINES}) WHERE is_good
 """
 
 CURRENT_EVENTS_SQL = f"""
-SELECT insert_id, event, time, distinct_id, line_id FROM ({_EVENTS}) WHERE insert_id IS NOT NULL
+SELECT insert_id, event, time, distinct_id, line_id FROM ({EVENTS_SQL}) WHERE insert_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY insert_id ORDER BY time DESC NULLS LAST, line_id DESC) = 1
 """
 
@@ -205,7 +205,7 @@ FROM s
 DAILY_COUNTS_SQL = f"""
 SELECT CAST(time AS DATE) AS event_day, regexp_replace(event, '^\\s+|\\s+$', '', 'g') AS event,
        count(DISTINCT insert_id) AS events, count(DISTINCT distinct_id) AS users
-FROM ({_EVENTS}) WHERE insert_id IS NOT NULL GROUP BY ALL
+FROM ({EVENTS_SQL}) WHERE insert_id IS NOT NULL GROUP BY ALL
 """
 
 CART_VALUES_SQL = f"""

@@ -117,6 +117,21 @@ def comments_of(events: DataFrame) -> DataFrame:
     return typed.dropDuplicates(["event_id", "id"])
 
 
+def ticket_first_replies(spark: SparkSession, root: str) -> DataFrame:
+    """How long every ticket waited for its first public comment by someone who never was its requester."""
+    feed = read_table(spark, root, "ticket_feed")
+    tickets = feed.groupBy(F.col("id").alias("ticket_id")).agg(F.min(C.zoned_iso_to_timestamp(F.col("created_at"))).alias("created_at"))
+    comments = F.filter("child_events", lambda c: (c["event_type"] == "Comment") & c["public"])
+    said = read_table(spark, root, "ticket_events").select("ticket_id", "updater_id", "created_at", F.explode(comments).alias("c")).select(
+        "ticket_id", F.coalesce("c.author_id", "updater_id").alias("requester_id"),
+        C.zoned_iso_to_timestamp(F.coalesce("c.created_at", "created_at")).alias("at")).where("requester_id is not null and at is not null")
+    requesters = feed.where("requester_id is not null").select(F.col("id").alias("ticket_id"), "requester_id").distinct()
+    replies = said.join(requesters, ["ticket_id", "requester_id"], "left_anti").select("ticket_id", "at")
+    later = F.when(F.col("at") > F.col("created_at"), F.col("at"))
+    found = tickets.join(replies, "ticket_id", "left").groupBy("ticket_id", "created_at").agg(F.min(later).alias("first_reply_at"))
+    return found.withColumn("wait_seconds", F.floor(seconds_between(F.col("first_reply_at"), F.col("created_at"))).cast("bigint"))
+
+
 def zendesk_paged_tables(spark: SparkSession, root: str) -> DataFrame:
     """Current help-center articles and topics, brands and groups."""
     found = O.typed_objects(spark, root, "zendesk", ["articles", "brands", "groups", "topics"], """
@@ -287,3 +302,17 @@ m AS (SELECT id, seq, status, lag(status) OVER (PARTITION BY id ORDER BY seq) AS
 SELECT id, count(*) AS reopens, max(seq) AS last_reopened_at FROM m
 WHERE prev IN ('solved', 'closed') AND status IN ('new', 'open', 'pending', 'hold') GROUP BY id
 """
+
+
+FIRST_REPLIES_SQL = f"""
+WITH t AS (SELECT id, min({zoned_ts("created_at")}) AS created_at, list(requester_id) FILTER (WHERE requester_id IS NOT NULL) AS requesters
+    FROM ticket_feed GROUP BY id),
+c AS (SELECT ticket_id, updater_id, created_at AS event_at, unnest(child_events) AS c FROM ticket_events),
+r AS (SELECT ticket_id, coalesce(c.author_id, updater_id) AS author, {zoned_ts("coalesce(c.created_at, event_at)")} AS at
+    FROM c WHERE c.event_type = 'Comment' AND c.public),
+f AS (SELECT t.id, min(r.at) AS at FROM t JOIN r ON r.ticket_id = t.id
+    WHERE r.author IS NOT NULL AND NOT coalesce(list_contains(t.requesters, r.author), false) AND r.at > t.created_at GROUP BY t.id)
+SELECT t.id AS ticket_id, t.created_at, f.at AS first_reply_at,
+       CAST(floor((epoch_us(f.at) - epoch_us(t.created_at)) / 1000000) AS BIGINT) AS wait_seconds
+FROM t LEFT JOIN f USING (id)
+"""
