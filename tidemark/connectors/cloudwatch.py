@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions import coerce as C
@@ -122,6 +122,37 @@ def metric_rollup(spark: SparkSession, root: str, period: int | None = None) ->
                                         "period_start", "rollup", "value")
 
 
+def with_baselines(points: DataFrame, span: int) -> DataFrame:
+    """Points with number, mean and sample deviation of their series' values in the ``span`` microseconds before.
+
+    Time is cut into slices as long as the span.  What came before a point is then the start of its own slice and
+    the end of the slice before, which is laid over it.  Both are running totals, so the work grows with the points
+    and not with how many of them a span holds, and a long series is spread over many tasks.
+    """
+    at = F.unix_micros("timestamp")
+    laid = F.explode(F.array(F.struct(at.alias("at"), F.col("value").alias("own"), F.lit(None).cast("double").alias("old")),
+                             F.struct((at + span).alias("at"), F.lit(None).cast("double").alias("own"), F.col("value").alias("old"))))
+    rows = points.select(*SERIES, "timestamp", "value", laid.alias("_p")).select(*SERIES, "timestamp", "value", "_p.*")
+    slices = Window.partitionBy(*SERIES, F.col("at") - F.pmod("at", F.lit(span)))
+    start = slices.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    end = slices.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def totals(name: str, frame: WindowSpec) -> Column:
+        return F.struct(F.count(name).over(frame).alias("n"), F.coalesce(F.avg(name).over(frame), F.lit(0.0)).alias("mean"),
+                        F.coalesce(F.var_pop(name).over(frame), F.lit(0.0)).alias("spread"),
+                        F.min(name).over(frame).alias("low"), F.max(name).over(frame).alias("high"))
+
+    both = rows.select("*", totals("own", start).alias("a"), totals("old", end).alias("b")).where("own is not null")
+    n = F.col("a.n") + F.col("b.n")
+    low, high = F.least("a.low", "b.low"), F.greatest("a.high", "b.high")
+    mean = F.try_divide(F.col("a.n") * F.col("a.mean") + F.col("b.n") * F.col("b.mean"), n)
+    between = F.try_divide(F.col("a.n") * F.col("b.n") * F.pow(F.col("a.mean") - F.col("b.mean"), F.lit(2)), n)
+    squares = F.col("a.n") * F.col("a.spread") + F.col("b.n") * F.col("b.spread") + between
+    # Equal values have no spread, which rounding of the two means would hide.
+    return both.select(*SERIES, "timestamp", "value", n.alias("n"), F.when(low == high, low).otherwise(mean).alias("baseline_mean"),
+                       F.sqrt(F.try_divide(F.when(low == high, 0.0).otherwise(squares), n - 1)).alias("baseline_stddev"))
+
+
 def metric_anomalies(spark: SparkSession, root: str, hours: int = 24, fewest: int = 30, deviations: float = 3) -> DataFrame:
     """Points more than ``deviations`` standard deviations from the mean of their series in the ``hours`` before.
 
@@ -129,9 +160,7 @@ def metric_anomalies(spark: SparkSession, root: str, hours: int = 24, fewest: in
     are differences below a billionth of the mean, which are rounding.
     """
     pts = landed_points(datapoints(*_inputs(spark, root))).where("timestamp is not null and abs(value) < double('infinity')")
-    before = Window.partitionBy(*SERIES).orderBy(F.unix_micros("timestamp")).rangeBetween(-hours * 3_600_000_000, -1)
-    known = pts.select(*SERIES, "timestamp", "value", F.count("*").over(before).alias("n"), F.avg("value").over(before).alias("baseline_mean"),
-                       F.stddev_samp("value").over(before).alias("baseline_stddev"))
+    known = with_baselines(pts, hours * 3_600_000_000)
     apart = F.abs(F.col("value") - F.col("baseline_mean"))
     far = (apart > deviations * F.col("baseline_stddev")) & (apart >= 1e-9 * F.abs("baseline_mean"))
     return with_dimensions(known.where((F.col("n") >= fewest) & far)).select(
