@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from tidemark.operators import changes as K
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, state as stored
 from tidemark.streaming.state import HistoryTable, KeyedTable
 
 T0 = dt.datetime(2025, 3, 1)
@@ -86,3 +86,13 @@ def test_ticket_stream_resumes_after_stop(spark, tmp_path):
     jobs.drain(jobs.apply_ticket_stream(stream, target, checkpoint))
     got = {(r.id, r.status, r.priority) for r in jobs.ticket_table(target).current(spark).collect()}
     assert got == {(1, "open", "low"), (2, "solved", "high")}
+
+
+def test_longer_logs_are_read_in_more_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "TASK_ROWS", 10)
+    t = table(str(tmp_path / "t"))
+    t.merge(batch(spark, [(k, at(1), "a", 1, False) for k in range(100)]), 0)
+    t.merge(batch(spark, [(k, at(2), "b", 1, False) for k in range(50)]), 1)
+    current = t.current(spark)
+    assert current.rdd.getNumPartitions() == 15
+    assert state(spark, t) == {(k, "b" if k < 50 else "a") for k in range(100)}

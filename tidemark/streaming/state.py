@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import changes as K
-from tidemark.tables import finished_folders, path_exists
+from tidemark.tables import finished_folders, folder_bytes, path_exists
 
 QUERY_ID = "sql.streaming.queryId"
+# Most changes, and most stored bytes of them, that one task sorts when a table is read.
+TASK_ROWS, TASK_BYTES = 250_000, 32 << 20
 
 
 class ChangeLog:
@@ -42,6 +44,18 @@ class ChangeLog:
         folders = finished_folders(spark, self.path)
         return spark.read.parquet(*folders) if folders else None
 
+    def read_by(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame | None:
+        """All finished batches with the changes of a key together, in more parts the longer the log is.
+
+        Spark sizes the parts of a shuffle by their compressed bytes.  Changes that compress well, such
+        as metric points, would fill a task's memory long before that.
+        """
+        changes = self.read(spark)
+        if changes is None:
+            return None
+        parts = max(changes.count() // TASK_ROWS, folder_bytes(spark, self.path) // TASK_BYTES)
+        return changes.repartition(parts, *keys) if parts > 1 else changes
+
 
 class KeyedTable:
     """A current-state table keyed by ``keys`` where the greatest ``order`` tuple wins.
@@ -58,12 +72,16 @@ class KeyedTable:
         """Adds a batch, reduced to one winner per key."""
         self.log.append(K.latest_per_key(rows, self.keys, self.order), batch)
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The winner of every key, without those that are deleted."""
-        changes = self.log.read(spark)
+    def winners(self, spark: SparkSession, keys: Sequence[str], payload: Sequence[str] | None = None) -> DataFrame:
+        """The greatest change for each value of ``keys``, which may be fewer than the table's own; tombstones included."""
+        changes = self.log.read_by(spark, keys)
         if changes is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        state = K.latest_per_key(changes, self.keys, self.order)
+        return K.latest_per_key(changes, keys, self.order, payload)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The winner of every key, without those that are deleted."""
+        state = self.winners(spark, self.keys)
         return state.where(~F.col(self.deleted)).drop(self.deleted) if self.deleted else state
 
     def batch_writer(self) -> Callable[[DataFrame, int], None]:
