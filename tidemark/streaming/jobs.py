@@ -145,8 +145,7 @@ ROLLUP_SERIES = ["namespace", "metric_name", "region", "dim_entries"]
 
 def metric_rollups(spark: SparkSession, points_target: str, period: int = cloudwatch.DEFAULT_PERIOD) -> DataFrame:
     """Period rollups of all points that ``land_metric_stream`` has landed, late ones included."""
-    points = point_table(points_target).current(spark)
-    latest = K.latest_per_key(points, [*ROLLUP_SERIES, "timestamp"], ["fetched_at", "result_id"], ["value"])
+    latest = point_table(points_target).winners(spark, [*ROLLUP_SERIES, "timestamp"], ["value"])
     return cloudwatch.rollup(latest, ROLLUP_SERIES, cloudwatch.rollup_period(period))
 
 
