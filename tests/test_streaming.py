@@ -96,3 +96,15 @@ def test_longer_logs_are_read_in_more_parts(spark, tmp_path, monkeypatch):
     current = t.current(spark)
     assert current.rdd.getNumPartitions() == 15
     assert state(spark, t) == {(k, "b" if k < 50 else "a") for k in range(100)}
+
+
+def test_issue_updates_build_only_the_columns_they_keep(spark):
+    # Every micro-batch plans these expressions anew.  The page is made up for the test.
+    body = '[{"id": "7", "updated_at": "2025-03-01 01:00:00", "state": "open", "title": "t", "labels": [{"name": "x"}]}]'
+    pages = spark.createDataFrame(
+        [(1, "github", "issues", "/repos/o/r/issues", T0, 200, body)],
+        "page_id long, source string, table_name string, request string, fetched_at timestamp, status_code int, body string")
+    updates = jobs.issue_updates(pages)
+    assert [tuple(r) for r in updates.collect()] == [(7, dt.datetime(2025, 3, 1, 1), "open", T0, 1, 0)]
+    plan = updates._jdf.queryExecution().analyzed().toString()
+    assert "updated_at" in plan and "label_names" not in plan and "title" not in plan

@@ -110,8 +110,7 @@ def issue_table(target: str) -> KeyedTable:
 
 def issue_updates(pages: DataFrame) -> DataFrame:
     """Typed issue records of landed pages; error pages, non-objects and id-less records skipped."""
-    return github.typed_issues(S.issue_records(pages)).select(
-        "id", "updated_at", "state", "fetched_at", "page_id", "position")
+    return github.typed_issues(S.issue_records(pages), ["id", "updated_at", "state"])
 
 
 def apply_issue_page_stream(pages: DataFrame, target: str, checkpoint: str, **kw) -> StreamingQuery:
